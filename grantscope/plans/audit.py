@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope import config
 from grantscope.operators import audit as A
+from grantscope.operators import exports
 from grantscope.sources import listings, reports
 from grantscope.sources.tables import Tables
 
@@ -217,3 +218,18 @@ def org_top_unused_principals(spark: SparkSession, root: str, as_of: datetime =
                               k: int = config.DEFAULT_ORG_TOP_K) -> DataFrame:
     """The k principals with the most unused access across the organisation."""
     return A.org_top_unused_principals(AuditRun(spark, root, as_of=as_of).counts(), k)
+
+
+def export_completeness(spark: SparkSession, root: str, on_missing: str = "flag") -> DataFrame:
+    """Validate the exports before auditing; with on_missing='fail' a missing listing page stops the run."""
+    run = AuditRun(spark, root)
+    t = run.t
+    result = exports.export_completeness(
+        t.accounts, t.role_pages, t.user_pages, run.audited(),
+        reports.chosen_job_pages(t.access_reports), t.access_reports,
+    )
+    if on_missing == "fail":
+        exports.check_listing_complete(result)
+    elif on_missing != "flag":
+        raise ValueError("on_missing must be 'flag' or 'fail'")
+    return result
