@@ -11,6 +11,7 @@ from grantscope import config
 from grantscope.functions.columns import micros, to_micros
 from grantscope.operators import activity as V
 from grantscope.operators import audit as A
+from grantscope.operators import models as M
 from grantscope.operators import policies as X
 from grantscope.plans.audit import AuditRun
 from grantscope.session import scratch_path
@@ -137,3 +138,26 @@ def first_service_use_batch(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     grants = X.granted_services(X.policy_statements(X.parse_documents(t.policy_documents)))
     return V.flag_granted(V.first_service_use(events(spark, root)), grants)
+
+
+def activity_anomaly_model(spark: SparkSession, root: str, z_threshold: float = 3.0) -> DataFrame:
+    """Per principal-day: activity features, leave-one-out z-scores against the principal's own days, and a flag."""
+    daily = V.principal_daily_activity(events(spark, root))
+    return M.activity_anomaly_scores(daily, z_threshold)
+
+
+def principal_usage_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Principals clustered by used services, with each cluster's suggested shared role and excess grants."""
+    t = Tables(spark, root)
+    clusters = M.usage_clusters(M.usage_profiles(events(spark, root)), k)
+    grants = X.granted_services(X.policy_statements(X.parse_documents(t.policy_documents)))
+    granted = grants.groupBy(F.col("entity_arn").alias("principal_arn")).agg(
+        F.array_sort(F.collect_set("service_namespace")).alias("granted_namespaces")
+    )
+    return clusters.join(granted, "principal_arn", "left").withColumn(
+        "excess_grants",
+        F.array_except(
+            F.coalesce(F.col("granted_namespaces"), F.array().cast("array<string>")),
+            F.array_union(F.col("suggested_namespaces"), F.array(F.lit("*"))),
+        ),
+    )

@@ -217,3 +217,10 @@ SELECT f.*, EXISTS (SELECT 1 FROM granted g WHERE g.entity_arn = f.principal_arn
                     AND (g.service_namespace = f.service_namespace OR g.service_namespace = '*')) AS is_granted
 FROM firsts f
 """
+
+INCREMENTAL_ACTIVITY_AUDIT_SQL = EVENTS_SQL + r"""
+SELECT principal_arn, service_namespace, max(event_time) AS last_event_time, count(*)::BIGINT AS event_count
+FROM events WHERE principal_arn IS NOT NULL GROUP BY ALL
+"""
+
+ACTIVITY_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM api_activity"

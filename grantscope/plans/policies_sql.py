@@ -135,3 +135,10 @@ SELECT source_arn, target_arn, min(hops)::BIGINT AS hops FROM (
     ) SELECT * FROM r
 ) GROUP BY ALL
 """
+
+EXTERNAL_ACCESS_REVIEW_SQL = POLICY_BASE_SQL + r"""
+SELECT account_id, attached_to, policy_kind, policy_name, statement_pos, principal_aws, external_account, is_public,
+       CASE WHEN NOT is_public AND contains(principal_aws, account_id) THEN 'ARCHIVED' ELSE 'ACTIVE' END AS status,
+       TIMESTAMPTZ '2024-04-01 00:00:00+00' AS reviewed_at
+FROM named WHERE is_public OR (external_account IS NOT NULL AND external_account <> account_id)
+"""

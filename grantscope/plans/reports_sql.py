@@ -81,3 +81,13 @@ SELECT i.account_id, coalesce(mr.n, 0)::BIGINT AS missing_role_pages, coalesce(m
        coalesce(pr.tr, 0)::BIGINT AS truncated_reports, coalesce(pr.nr, 0)::BIGINT AS principals_without_report
 FROM ids i LEFT JOIN mr USING (account_id) LEFT JOIN mu USING (account_id) LEFT JOIN pr USING (account_id)
 """
+
+WRITE_REPORTS_SQL = r"""
+SELECT account_id,
+       'iam-audit-reports/' || coalesce(account_name, 'unknown') || '/2024-04-01_00-00-00/full-report.json' AS report_key,
+       'iam-audit-reports/' || coalesce(account_name, 'unknown') || '/2024-04-01_00-00-00/summary.json' AS summary_key,
+       'iam-audit-reports/' || coalesce(account_name, 'unknown') || '/latest.json' AS latest_key,
+       's3://' || reports_bucket || '/iam-audit-reports/' || coalesce(account_name, 'unknown')
+           || '/2024-04-01_00-00-00/full-report.json' AS report_location
+FROM accounts WHERE reports_bucket IS NOT NULL
+"""
