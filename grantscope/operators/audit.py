@@ -208,6 +208,43 @@ def classify_access(
     )
 
 
+def with_thresholds(principals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Attach each principal's account threshold (the default when the account sets none)."""
+    return principals.join(account_thresholds(accounts), "account_id", "left").withColumn(
+        "threshold_days",
+        F.coalesce(F.col("threshold_days"), F.lit(config.DEFAULT_THRESHOLD_DAYS).cast("bigint")),
+    )
+
+
+def pair_services(
+    principals_with_errors: DataFrame, services: DataFrame, as_of: datetime = config.DEFAULT_AS_OF
+) -> DataFrame:
+    """Audited principals left-joined to their classified services in one join.
+
+    ``principals_with_errors`` carries ``error`` and ``threshold_days``. Services join only
+    to principals without an error, so a principal with an error, or without services,
+    keeps exactly one row with a null ``service_pos``. Both the classified services
+    (rows with a ``service_pos``) and the per-principal counts derive from this one join.
+    """
+    right = days_since_access(services, as_of).drop("job_id")
+    joined = principals_with_errors.alias("p").join(
+        right.alias("s"),
+        (F.col("p.account_id") == F.col("s.account_id"))
+        & (F.col("p.entity_arn") == F.col("s.entity_arn"))
+        & F.col("p.error").isNull(),
+        "left",
+    )
+    status = F.when(
+        F.col("s.service_pos").isNotNull(),
+        access_status(F.col("s.last_authenticated"), as_of, F.col("p.threshold_days")),
+    )
+    return joined.select(
+        "p.*",
+        *[F.col(f"s.{c}") for c in right.columns if c not in PRINCIPAL_KEY],
+        status.alias("status"),
+    )
+
+
 CLASSIFY_COLUMNS = [
     "account_id", "entity_arn", "service_pos", "service_name", "service_namespace",
     "total_authenticated_entities", "last_accessed", "days_since_access", "threshold_days", "status",
@@ -266,7 +303,7 @@ def entity_details(
 
     thresholds = account_thresholds(accounts)
     return (
-        principals_with_errors.join(per_principal, PRINCIPAL_KEY, "left")
+        principals_with_errors.drop("threshold_days").join(per_principal, PRINCIPAL_KEY, "left")
         .join(thresholds, "account_id", "left")
         .select(
             *PRINCIPAL_KEY,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.operators import audit as A
@@ -42,15 +43,15 @@ class AuditRun:
         self.audit_roles = audit_roles
         self.audit_users = audit_users
 
+    def listed(self) -> DataFrame:
+        return listings.scan_principals(self.t.role_pages, self.t.user_pages, self.t.accounts)
+
     def roles(self) -> DataFrame:
         return listings.scan_roles(self.t.role_pages, self.t.accounts)
 
     def users(self) -> DataFrame:
         return listings.scan_users(self.t.user_pages, self.t.accounts)
 
-    def listed(self) -> DataFrame:
-        return listings.union_principals(self.roles(), self.users())
-
     def audited(self) -> DataFrame:
         """Listed principals minus service-linked roles, after the run's name and type options."""
         kept = A.exclude_service_linked(self.listed())
@@ -58,25 +59,30 @@ class AuditRun:
         return A.select_entity_types(kept, self.audit_roles, self.audit_users)
 
     def with_errors(self) -> DataFrame:
-        return A.audit_errors(self.audited(), reports.chosen_jobs(self.t.access_reports))
+        """Audited principals with their job's error text and their account's threshold."""
+        errors = A.audit_errors(self.audited(), reports.chosen_jobs(self.t.access_reports))
+        return A.with_thresholds(errors, self.t.accounts)
 
     def services(self) -> DataFrame:
         return A.normalize_services(reports.scan_last_accessed(self.t.access_reports))
 
-    def classified(self) -> DataFrame:
-        return A.classify_access(self.services(), self.with_errors(), self.t.accounts, self.as_of)
-
     def pairs(self) -> DataFrame:
-        return A.principal_access(self.with_errors(), self.classified())
+        return A.pair_services(self.with_errors(), self.services(), self.as_of)
+
+    def classified(self) -> DataFrame:
+        return self.pairs().filter(F.col("service_pos").isNotNull())
 
     def counts(self) -> DataFrame:
         return A.entity_counts(self.pairs())
 
-    def account_keys(self) -> DataFrame:
-        return A.account_keys(self.t.accounts, self.audited())
+    def account_keys(self, counts: DataFrame | None = None) -> DataFrame:
+        """Accounts of the account table and of the audited principals."""
+        source = counts if counts is not None else self.audited()
+        return A.account_keys(self.t.accounts, source)
 
     def summary(self, k: int = config.DEFAULT_TOP_K) -> DataFrame:
-        return A.audit_summary(self.account_keys(), self.counts(), k)
+        counts = self.counts()
+        return A.audit_summary(self.account_keys(counts), counts, k)
 
     def details(self) -> DataFrame:
         return A.entity_details(self.with_errors(), self.classified(), self.t.accounts, self.as_of)
@@ -176,19 +182,22 @@ def entity_details(spark: SparkSession, root: str, as_of: datetime = config.DEFA
 def audited_counts(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per account, roles and users audited."""
     run = AuditRun(spark, root, as_of=as_of)
-    return A.audited_counts(run.account_keys(), run.counts())
+    counts = run.counts()
+    return A.audited_counts(run.account_keys(counts), counts)
 
 
 def entities_with_unused(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per account, roles and users with at least one unused or never-accessed service."""
     run = AuditRun(spark, root, as_of=as_of)
-    return A.entities_with_unused(run.account_keys(), run.counts())
+    counts = run.counts()
+    return A.entities_with_unused(run.account_keys(counts), counts)
 
 
 def total_unused_permissions(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per account, unused plus never-accessed principal-service pairs."""
     run = AuditRun(spark, root, as_of=as_of)
-    return A.total_unused_permissions(run.account_keys(), run.counts())
+    counts = run.counts()
+    return A.total_unused_permissions(run.account_keys(counts), counts)
 
 
 def top_unused_entities(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF,
@@ -200,7 +209,8 @@ def top_unused_entities(spark: SparkSession, root: str, as_of: datetime = config
 def recommendation_text(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per account, the recommendation sentence with the unused totals."""
     run = AuditRun(spark, root, as_of=as_of)
-    return A.recommendation_text(A.account_counts(run.account_keys(), run.counts()))
+    counts = run.counts()
+    return A.recommendation_text(A.account_counts(run.account_keys(counts), counts))
 
 
 def audit_summary(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF,

@@ -86,7 +86,8 @@ class EventLedger:
             else:
                 events_new = events
             (
-                events_new.write.mode("overwrite")
+                events_new.hint("rebalance", "event_date")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id")
                 .parquet(self.path)

@@ -137,7 +137,8 @@ def audit_runs(spark: SparkSession, output: str) -> DataFrame | None:
 
 def _rewrite_days(df: DataFrame, path: str) -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(path)
