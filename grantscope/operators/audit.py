@@ -278,46 +278,36 @@ def entity_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def entity_details(
-    principals_with_errors: DataFrame,
-    classified: DataFrame,
-    accounts: DataFrame,
-    as_of: datetime = config.DEFAULT_AS_OF,
-) -> DataFrame:
+def entity_details(pairs: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Per principal, the entity result: three status lists of service structs in service order.
 
-    The lists of one principal are bounded by the number of services a policy can grant.
+    ``pairs`` is :func:`pair_services` output, so principals with an error or without
+    services give empty lists. The lists of one principal are bounded by the number of
+    services a policy can grant.
     """
-    info = F.struct(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in SERVICE_INFO.fields]
-    )
-    per_principal = classified.groupBy(*PRINCIPAL_KEY).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("service_pos").alias("pos"), info.alias("info")))).alias("svc")
-    )
+    info = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SERVICE_INFO.fields])
+    entry = F.when(F.col("service_pos").isNotNull(), F.struct(F.col("service_pos").alias("pos"), info.alias("info")))
+    per_principal = pairs.groupBy(
+        *PRINCIPAL_KEY, "entity_name", "entity_type", "list_pos", "threshold_days", "error"
+    ).agg(F.array_sort(F.collect_list(entry)).alias("svc"))
 
     def of_status(status: str) -> Column:
-        picked = F.transform(
+        return F.transform(
             F.filter(F.col("svc"), lambda s: s["info"]["status"] == F.lit(status)), lambda s: s["info"]
         )
-        return F.coalesce(picked, F.array().cast(ArrayType(SERVICE_INFO)))
 
-    thresholds = account_thresholds(accounts)
-    return (
-        principals_with_errors.drop("threshold_days").join(per_principal, PRINCIPAL_KEY, "left")
-        .join(thresholds, "account_id", "left")
-        .select(
-            *PRINCIPAL_KEY,
-            "entity_name",
-            "entity_type",
-            "list_pos",
-            iso_text(ts_lit(as_of)).alias("analysis_timestamp"),
-            F.coalesce(F.col("threshold_days"), F.lit(config.DEFAULT_THRESHOLD_DAYS)).cast("bigint").alias("threshold_days"),
-            F.coalesce(F.size("svc"), F.lit(0)).cast("bigint").alias("total_services_granted"),
-            of_status(config.UNUSED).alias("unused_services"),
-            of_status(config.USED).alias("used_services"),
-            of_status(config.NEVER_ACCESSED).alias("never_accessed_services"),
-            "error",
-        )
+    return per_principal.select(
+        *PRINCIPAL_KEY,
+        "entity_name",
+        "entity_type",
+        "list_pos",
+        iso_text(ts_lit(as_of)).alias("analysis_timestamp"),
+        F.col("threshold_days").cast("bigint").alias("threshold_days"),
+        F.size("svc").cast("bigint").alias("total_services_granted"),
+        of_status(config.UNUSED).alias("unused_services"),
+        of_status(config.USED).alias("used_services"),
+        of_status(config.NEVER_ACCESSED).alias("never_accessed_services"),
+        "error",
     )
 
 

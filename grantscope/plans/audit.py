@@ -85,7 +85,7 @@ class AuditRun:
         return A.audit_summary(self.account_keys(counts), counts, k)
 
     def details(self) -> DataFrame:
-        return A.entity_details(self.with_errors(), self.classified(), self.t.accounts, self.as_of)
+        return A.entity_details(self.pairs(), self.as_of)
 
 
 def scan_roles(spark: SparkSession, root: str) -> DataFrame:

@@ -216,3 +216,41 @@ ORG_TOP_UNUSED_PRINCIPALS_SQL = AUDIT_BASE_SQL + (
     " account_id, entity_arn, entity_type, entity_name, unused_count, never_accessed_count"
     " FROM counts WHERE unused_count + never_accessed_count > 0) WHERE rank <= 100"
 )
+
+_SERVICE_STRUCT = (
+    "{'service_name': c.service_name, 'service_namespace': c.service_namespace,"
+    " 'total_authenticated_entities': c.total_authenticated_entities, 'last_accessed': c.last_accessed,"
+    " 'days_since_access': c.days_since_access, 'status': c.status}"
+)
+
+ENTITY_DETAILS_SQL = AUDIT_BASE_SQL + f"""
+SELECT w.account_id, w.entity_arn, w.entity_name, w.entity_type, w.list_pos,
+       '2024-04-01T00:00:00+00:00' AS analysis_timestamp,
+       coalesce(ac.threshold_days, 90)::BIGINT AS threshold_days,
+       count(c.service_pos)::BIGINT AS total_services_granted,
+       coalesce(list({_SERVICE_STRUCT} ORDER BY c.service_pos) FILTER (WHERE c.status = 'UNUSED'), [])
+           AS unused_services,
+       coalesce(list({_SERVICE_STRUCT} ORDER BY c.service_pos) FILTER (WHERE c.status = 'USED'), [])
+           AS used_services,
+       coalesce(list({_SERVICE_STRUCT} ORDER BY c.service_pos) FILTER (WHERE c.status = 'NEVER_ACCESSED'), [])
+           AS never_accessed_services,
+       w.error
+FROM with_errors w
+LEFT JOIN classified c ON w.account_id = c.account_id AND w.entity_arn = c.entity_arn
+LEFT JOIN accounts ac ON w.account_id = ac.account_id
+GROUP BY w.account_id, w.entity_arn, w.entity_name, w.entity_type, w.list_pos, ac.threshold_days, w.error
+"""
+
+AUDIT_SUMMARY_SQL = AUDIT_BASE_SQL + r"""
+SELECT t.account_id, t.total_roles_audited, t.total_users_audited, t.roles_with_unused_permissions,
+       t.users_with_unused_permissions, t.total_unused_service_permissions,
+       coalesce((SELECT list({'entity_name': r.entity_name, 'entity_type': r.entity_type,
+                              'unused_count': r.unused_count, 'never_accessed_count': r.never_accessed_count}
+                             ORDER BY r.rank)
+                 FROM top_ranked r WHERE r.account_id = t.account_id), []) AS top_entities_with_unused_permissions,
+       'Found ' || t.total_unused_service_permissions || ' unused service permissions across '
+       || t.roles_with_unused_permissions || ' roles and ' || t.users_with_unused_permissions
+       || ' users. Consider reviewing and removing these permissions to follow the principle of least privilege.'
+       AS recommendation
+FROM account_totals t
+"""

@@ -30,6 +30,8 @@ CASES = [
     ("recommendation_text", P.recommendation_text, Q.RECOMMENDATION_TEXT_SQL),
     ("unused_grants_by_service", P.unused_grants_by_service, Q.UNUSED_GRANTS_BY_SERVICE_SQL),
     ("org_top_unused_principals", P.org_top_unused_principals, Q.ORG_TOP_UNUSED_PRINCIPALS_SQL),
+    ("entity_details", P.entity_details, Q.ENTITY_DETAILS_SQL),
+    ("audit_summary", P.audit_summary, Q.AUDIT_SUMMARY_SQL),
 ]
 
 
