@@ -21,6 +21,7 @@ from grantscope.functions.columns import (
     count_where,
     micros,
     to_micros,
+    ts_lit,
 )
 from grantscope.operators import audit as A
 
@@ -34,7 +35,7 @@ def _with_principal(events: DataFrame) -> DataFrame:
 
 
 def _until(events: DataFrame, as_of: datetime) -> DataFrame:
-    return events.filter(micros(F.col("event_time")) <= F.lit(to_micros(as_of)))
+    return events.filter(F.col("event_time") <= ts_lit(as_of))
 
 
 # ---------------------------------------------------------------------------

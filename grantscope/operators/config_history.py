@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantscope import config
-from grantscope.functions.columns import micros, to_micros
+from grantscope.functions.columns import micros, to_micros, ts_lit
 
 RESOURCE_KEY = ["account_id", "resource_type", "resource_id"]
 SNAPSHOT_COLUMNS = [
@@ -35,8 +35,14 @@ def is_deleted(status: Column) -> Column:
     return status.isin(*config.DELETED_ITEM_STATUSES)
 
 
+def _visible_until(items: DataFrame, until: datetime) -> DataFrame:
+    """Items captured at or before ``until``; a plain timestamp filter, pushed to the scan."""
+    return items.filter(F.col("capture_time") <= ts_lit(until))
+
+
 def config_snapshot(items: DataFrame, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
     """Latest recorded state of every resource at ``as_of``; deleted resources are left out."""
+    items = _visible_until(items, as_of)
     latest = items.groupBy(*RESOURCE_KEY).agg(_latest_item(items, as_of).alias("item"))
     return (
         latest.filter(F.col("item").isNotNull())
@@ -59,6 +65,7 @@ def config_change_counts(items: DataFrame) -> DataFrame:
 
 def config_diff(items: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
     """Resources ADDED, REMOVED or MODIFIED between the snapshots at ``t1`` and ``t2``."""
+    items = _visible_until(items, max(t1, t2))
     both = items.groupBy(*RESOURCE_KEY).agg(
         _latest_item(items, t1).alias("before"), _latest_item(items, t2).alias("after")
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantscope import config
-from grantscope.functions.columns import micros, to_micros
+from grantscope.functions.columns import ts_lit
 from grantscope.operators import activity as V
 from grantscope.operators import audit as A
 from grantscope.operators import models as M
@@ -22,8 +22,16 @@ BACKFILL_FIRST_CUTOFF = datetime(2024, 1, 8, tzinfo=timezone.utc)
 BACKFILL_WEEKS = 13
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return S.scan_activity(Tables(spark, root).api_activity)
+def events(spark: SparkSession, root: str, until: datetime | None = None) -> DataFrame:
+    """Distinct events, optionally only those at or before ``until``.
+
+    The time filter is applied to the raw rows, before de-duplication (copies share their
+    time), so it reaches the Parquet scan as a pushed filter.
+    """
+    raw = Tables(spark, root).api_activity
+    if until is not None:
+        raw = raw.filter(F.col("event_time") <= ts_lit(until))
+    return S.scan_activity(raw)
 
 
 def scan_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +47,7 @@ def audited_grants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _accessed(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
-    until = events(spark, root).filter(micros(F.col("event_time")) <= F.lit(to_micros(as_of)))
+    until = events(spark, root, until=as_of)
     return V.last_accessed_from_activity(audited_grants(spark, root), V.last_use_by_service(until))
 
 
@@ -70,7 +78,9 @@ def weekly_audit_backfill(spark: SparkSession, root: str, first: datetime = BACK
     """The activity-driven audit at each weekly cut-off from first, in one pass over the log."""
     t = Tables(spark, root)
     run = AuditRun(spark, root)
-    weekly = V.weekly_grant_status(audited_grants(spark, root), events(spark, root), t.accounts, first, weeks)
+    last = first + timedelta(weeks=weeks - 1)
+    weekly = V.weekly_grant_status(audited_grants(spark, root), events(spark, root, until=last), t.accounts, first,
+                                   weeks)
     return V.weekly_account_counts(run.account_keys(), run.audited(), weekly, first, weeks)
 
 
@@ -79,13 +89,13 @@ def dormant_principals(spark: SparkSession, root: str, as_of: datetime = config.
     """Audited principals with no recent activity and no recently used service."""
     run = AuditRun(spark, root, as_of=as_of)
     used = run.classified().filter(F.col("status") == F.lit(config.USED))
-    return V.dormant_principals(run.audited(), events(spark, root), used, as_of, idle_days)
+    return V.dormant_principals(run.audited(), events(spark, root, until=as_of), used, as_of, idle_days)
 
 
 def policy_rightsizing(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF,
                        window_days: int = 90) -> DataFrame:
     """Per principal: actions used in the window and granted namespaces never touched."""
-    return V.policy_rightsizing(audited_grants(spark, root), events(spark, root), as_of, window_days)
+    return V.policy_rightsizing(audited_grants(spark, root), events(spark, root, until=as_of), as_of, window_days)
 
 
 def root_activity(spark: SparkSession, root: str) -> DataFrame:
