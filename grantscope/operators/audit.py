@@ -132,11 +132,11 @@ def access_status(last_authenticated: Column, as_of: datetime, threshold_days: C
     )
 
 
-def account_thresholds(accounts: DataFrame) -> DataFrame:
-    """Each account's threshold in days; accounts without one use the default."""
+def account_thresholds(accounts: DataFrame, default_days: int = config.DEFAULT_THRESHOLD_DAYS) -> DataFrame:
+    """Each account's threshold in days; accounts without one use ``default_days``."""
     return accounts.select(
         "account_id",
-        F.coalesce(F.col("threshold_days"), F.lit(config.DEFAULT_THRESHOLD_DAYS)).cast("bigint").alias("threshold_days"),
+        F.coalesce(F.col("threshold_days"), F.lit(default_days)).cast("bigint").alias("threshold_days"),
     ).dropDuplicates(["account_id"])
 
 
@@ -208,11 +208,12 @@ def classify_access(
     )
 
 
-def with_thresholds(principals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Attach each principal's account threshold (the default when the account sets none)."""
-    return principals.join(account_thresholds(accounts), "account_id", "left").withColumn(
-        "threshold_days",
-        F.coalesce(F.col("threshold_days"), F.lit(config.DEFAULT_THRESHOLD_DAYS).cast("bigint")),
+def with_thresholds(
+    principals: DataFrame, accounts: DataFrame, default_days: int = config.DEFAULT_THRESHOLD_DAYS
+) -> DataFrame:
+    """Attach each principal's account threshold (``default_days`` when the account sets none)."""
+    return principals.join(account_thresholds(accounts, default_days), "account_id", "left").withColumn(
+        "threshold_days", F.coalesce(F.col("threshold_days"), F.lit(default_days).cast("bigint"))
     )
 
 

@@ -35,8 +35,10 @@ class AuditRun:
         user_filter: str | None = None,
         audit_roles: bool = True,
         audit_users: bool = True,
+        default_threshold_days: int = config.DEFAULT_THRESHOLD_DAYS,
     ):
         self.t = Tables(spark, root)
+        self.default_threshold_days = default_threshold_days
         self.as_of = as_of
         self.role_filter = role_filter
         self.user_filter = user_filter
@@ -61,7 +63,7 @@ class AuditRun:
     def with_errors(self) -> DataFrame:
         """Audited principals with their job's error text and their account's threshold."""
         errors = A.audit_errors(self.audited(), reports.chosen_jobs(self.t.access_reports))
-        return A.with_thresholds(errors, self.t.accounts)
+        return A.with_thresholds(errors, self.t.accounts, self.default_threshold_days)
 
     def services(self) -> DataFrame:
         return A.normalize_services(reports.scan_last_accessed(self.t.access_reports))
