@@ -39,10 +39,6 @@ def floor_days_between(later: Column, earlier: Column) -> Column:
     return F.floor((micros(later) - micros(earlier)) / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
-def floor_seconds_between(later: Column, earlier: Column) -> Column:
-    return F.floor((micros(later) - micros(earlier)) / F.lit(float(MICROS_PER_SECOND))).cast("bigint")
-
-
 def days_before(as_of_micros: Column, days: Column) -> Column:
     """``as_of - days`` in epoch microseconds, for exact comparisons against timestamps."""
     return as_of_micros - days.cast("bigint") * F.lit(MICROS_PER_DAY)

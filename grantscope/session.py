@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -12,8 +11,8 @@ from pyspark.sql import SparkSession
 def build_session(master: str = "local[*]", app_name: str = "grantscope", **conf: str) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, UI off.
 
-    Extra ``conf`` entries override the defaults (use dots replaced by nothing: pass
-    them as a dict with ``**{"spark.sql.shuffle.partitions": "64"}``).
+    Extra ``conf`` entries override the defaults, e.g.
+    ``build_session("yarn", **{"spark.sql.shuffle.partitions": "2000"})``.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -61,11 +60,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_dir_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.isdir(path.removeprefix("file:"))

@@ -120,3 +120,23 @@ def test_closure_against_breadth_first_search(spark):
         for t, h in seen.items():
             expected[(start, t)] = h
     assert got == expected
+
+
+def test_review_rerun_replaces_its_findings(spark, data_dir):
+    import tempfile
+    from datetime import datetime, timezone
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="review-")
+    first = P.external_access_review(spark, root, output=out).count()
+    again = P.external_access_review(spark, root, output=out).count()
+    assert first == again
+    later = datetime(2024, 5, 1, tzinfo=timezone.utc)
+    P.external_access_review(spark, root, as_of=later, output=out)
+    stored = spark.read.parquet(os.path.join(out, "findings"))
+    assert stored.count() == 2 * first
+    from grantscope.streaming.event_log import read_if_exists
+
+    quarantine = read_if_exists(spark, os.path.join(out, "quarantine"))
+    invalid = P.invalid_policy_documents(spark, root).count()
+    assert (quarantine.count() if quarantine is not None else 0) == 2 * invalid

@@ -256,3 +256,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, partitions):
         assert spark_rows(P.audit_summary(spark, sf001)) == baseline
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_missing_listing_page_is_flagged_or_fails(spark):
+    from grantscope.operators.exports import IncompleteExportError
+
+    root = tempfile.mkdtemp(prefix="exports-")
+    page = {"account_id": ACCT, "page_no": 0, "fetched_at": CREATED, "is_truncated": True, "marker": "m",
+            "Roles": [role("only-first-page")]}
+    spark.createDataFrame([page], schemas.ROLE_PAGES).write.parquet(os.path.join(root, "role_pages.parquet"))
+    spark.createDataFrame([], schemas.USER_PAGES).write.parquet(os.path.join(root, "user_pages.parquet"))
+    spark.createDataFrame([account()], schemas.ACCOUNTS).write.parquet(os.path.join(root, "accounts.parquet"))
+    spark.createDataFrame([], schemas.ACCESS_REPORTS).write.parquet(os.path.join(root, "access_reports.parquet"))
+    [row] = P.export_completeness(spark, root).collect()
+    assert (row.missing_role_pages, row.principals_without_report) == (1, 1)
+    with pytest.raises(IncompleteExportError):
+        P.export_completeness(spark, root, on_missing="fail")
