@@ -35,25 +35,25 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``. When the setting is absent and the
-    session runs in local mode (tests, a laptop), a fresh folder is created and recorded in
-    the session so later calls agree; on a cluster a missing setting is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    session runs in local mode (tests, a laptop), one fresh folder is created per Spark
+    context and used for the rest of its life; on a cluster a missing setting is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(id(sc))
     if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        configured = tempfile.mkdtemp(prefix="grantscope-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        configured = _LOCAL_ROOTS.setdefault(id(sc), tempfile.mkdtemp(prefix="grantscope-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
