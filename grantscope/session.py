@@ -23,6 +23,10 @@ def build_session(master: str = "local[*]", app_name: str = "grantscope", **conf
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "50")
+        .config("spark.ui.retainedJobs", "100")
+        .config("spark.ui.retainedStages", "100")
+        .config("spark.cleaner.periodicGC.interval", "5min")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
