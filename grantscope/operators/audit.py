@@ -181,33 +181,6 @@ def audit_errors(audited: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def classify_access(
-    services: DataFrame,
-    principals_with_errors: DataFrame,
-    accounts: DataFrame,
-    as_of: datetime = config.DEFAULT_AS_OF,
-) -> DataFrame:
-    """Label each service of each audited principal without error USED, UNUSED or NEVER_ACCESSED.
-
-    ``services`` holds normalised service rows with ``last_authenticated``. The decision
-    is taken on timestamps against ``as_of`` minus the account's threshold, never on the
-    rounded day count, so exactly-threshold-old access is USED.
-    """
-    eligible = (
-        principals_with_errors.filter(F.col("error").isNull())
-        .select(*PRINCIPAL_KEY)
-        .join(account_thresholds(accounts), "account_id", "left")
-        .withColumn(
-            "threshold_days",
-            F.coalesce(F.col("threshold_days"), F.lit(config.DEFAULT_THRESHOLD_DAYS).cast("bigint")),
-        )
-    )
-    rows = days_since_access(services, as_of).join(eligible, PRINCIPAL_KEY)
-    return rows.withColumn(
-        "status", access_status(F.col("last_authenticated"), as_of, F.col("threshold_days"))
-    )
-
-
 def with_thresholds(
     principals: DataFrame, accounts: DataFrame, default_days: int = config.DEFAULT_THRESHOLD_DAYS
 ) -> DataFrame:
@@ -252,14 +225,6 @@ CLASSIFY_COLUMNS = [
 ]
 
 
-def principal_access(principals_with_errors: DataFrame, classified: DataFrame) -> DataFrame:
-    """Each audited principal with its classified services; one null-service row when it has none."""
-    services = classified.select(*PRINCIPAL_KEY, "service_pos", "service_namespace", "status")
-    return principals_with_errors.select(
-        *PRINCIPAL_KEY, "entity_type", "entity_name", "list_pos", "error"
-    ).join(services, PRINCIPAL_KEY, "left")
-
-
 # ---------------------------------------------------------------------------
 # Per-principal results
 # ---------------------------------------------------------------------------

@@ -19,11 +19,8 @@ from grantscope.plans.audit import AuditRun
 from grantscope.session import scratch_path
 from grantscope.sources.tables import Tables
 from grantscope.streaming import jobs
+from grantscope.streaming.event_log import RAW_COLUMNS
 
-RAW_COLUMNS = [
-    "event_id", "event_time", "delivered_at", "account_id", "aws_region", "event_source", "event_name",
-    "user_identity", "source_ip", "user_agent", "error_code", "read_only", "request_parameters",
-]
 
 
 def activity_dedup_stream(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
