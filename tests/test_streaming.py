@@ -86,3 +86,37 @@ def test_stream_equals_batch(spark, data_dir, name):
     result, again = _run_in_parts(data_dir, stream_job)
     assert spark_rows(result.select(*batch.columns)) == spark_rows(batch)
     assert spark_rows(again.select(*batch.columns)) == spark_rows(batch)
+
+
+def test_incremental_audit_survives_a_crash_between_ledger_and_state(spark, data_dir, monkeypatch):
+    from grantscope.operators import activity as V
+    from grantscope.streaming import event_log
+
+    root = os.path.join(data_dir, "sf0.01")
+    run = P.AuditRun(spark, root)
+    grants = PA.audited_grants(spark, root)
+    folder, files = _landing(data_dir, 2)
+    out = tempfile.mkdtemp(prefix="stream-crash-")
+
+    def go():
+        return jobs.incremental_activity_audit(
+            spark, folder, out, grants, run.audited(), run.account_keys(), run.t.accounts)
+
+    pq.write_table(files[0][1], files[0][0])
+    go()
+    pq.write_table(files[1][1], files[1][0])
+    original = event_log.VersionedTable.write
+    calls = {"n": 0}
+
+    def failing_write(self, df, version):
+        calls["n"] += 1
+        raise RuntimeError("simulated loss after the ledger write")
+
+    monkeypatch.setattr(event_log.VersionedTable, "write", failing_write)
+    with pytest.raises(Exception):
+        go()
+    assert calls["n"] == 1
+    monkeypatch.setattr(event_log.VersionedTable, "write", original)
+    state = go()
+    expected = V.last_use_by_service(PA.events(spark, root))
+    assert spark_rows(state) == spark_rows(expected.select(*state.columns))
