@@ -32,6 +32,7 @@ def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
 
 
 def _docs(spark, rows):
+    """Policy rows built by the tests; every account id, ARN and document is made up."""
     schema = ("account_id string, attached_to string, attached_type string, policy_kind string, "
               "policy_name string, version_id string, is_default_version boolean, document string")
     return spark.createDataFrame(rows, schema)
