@@ -22,16 +22,18 @@ BACKFILL_FIRST_CUTOFF = datetime(2024, 1, 8, tzinfo=timezone.utc)
 BACKFILL_WEEKS = 13
 
 
-def events(spark: SparkSession, root: str, until: datetime | None = None) -> DataFrame:
-    """Distinct events, optionally only those at or before ``until``.
+def events(spark: SparkSession, root: str, until: datetime | None = None, distinct: bool = True) -> DataFrame:
+    """Normalised events, optionally only those at or before ``until``.
 
     The time filter is applied to the raw rows, before de-duplication (copies share their
-    time), so it reaches the Parquet scan as a pushed filter.
+    time), so it reaches the Parquet scan as a pushed filter. Jobs whose aggregates ignore
+    repeats (max, min, distinct sets) pass ``distinct=False``: repeated deliveries are exact
+    copies, so they change nothing there, and the full shuffle on the event id is saved.
     """
     raw = Tables(spark, root).api_activity
     if until is not None:
         raw = raw.filter(F.col("event_time") <= ts_lit(until))
-    return S.scan_activity(raw)
+    return S.scan_activity(raw) if distinct else S.normalize_events(raw)
 
 
 def scan_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +81,8 @@ def weekly_audit_backfill(spark: SparkSession, root: str, first: datetime = BACK
     t = Tables(spark, root)
     run = AuditRun(spark, root)
     last = first + timedelta(weeks=weeks - 1)
-    weekly = V.weekly_grant_status(audited_grants(spark, root), events(spark, root, until=last), t.accounts, first,
-                                   weeks)
+    recent = events(spark, root, until=last, distinct=False)
+    weekly = V.weekly_grant_status(audited_grants(spark, root), recent, t.accounts, first, weeks)
     return V.weekly_account_counts(run.account_keys(), run.audited(), weekly, first, weeks)
 
 
@@ -89,13 +91,15 @@ def dormant_principals(spark: SparkSession, root: str, as_of: datetime = config.
     """Audited principals with no recent activity and no recently used service."""
     run = AuditRun(spark, root, as_of=as_of)
     used = run.classified().filter(F.col("status") == F.lit(config.USED))
-    return V.dormant_principals(run.audited(), events(spark, root, until=as_of), used, as_of, idle_days)
+    return V.dormant_principals(run.audited(), events(spark, root, until=as_of, distinct=False), used, as_of,
+                                idle_days)
 
 
 def policy_rightsizing(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF,
                        window_days: int = 90) -> DataFrame:
     """Per principal: actions used in the window and granted namespaces never touched."""
-    return V.policy_rightsizing(audited_grants(spark, root), events(spark, root, until=as_of), as_of, window_days)
+    return V.policy_rightsizing(audited_grants(spark, root), events(spark, root, until=as_of, distinct=False), as_of,
+                                window_days)
 
 
 def root_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -147,7 +151,7 @@ def first_service_use_batch(spark: SparkSession, root: str) -> DataFrame:
     """First use of each service by each principal, computed over the whole log at once."""
     t = Tables(spark, root)
     grants = X.granted_services(X.policy_statements(X.parse_documents(t.policy_documents)))
-    return V.flag_granted(V.first_service_use(events(spark, root)), grants)
+    return V.flag_granted(V.first_service_use(events(spark, root, distinct=False)), grants)
 
 
 def activity_anomaly_model(spark: SparkSession, root: str, z_threshold: float = 3.0) -> DataFrame:
@@ -159,7 +163,7 @@ def activity_anomaly_model(spark: SparkSession, root: str, z_threshold: float =
 def principal_usage_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """Principals clustered by used services, with each cluster's suggested shared role and excess grants."""
     t = Tables(spark, root)
-    clusters = M.usage_clusters(M.usage_profiles(events(spark, root)), k)
+    clusters = M.usage_clusters(M.usage_profiles(events(spark, root, distinct=False)), k)
     grants = X.granted_services(X.policy_statements(X.parse_documents(t.policy_documents)))
     granted = grants.groupBy(F.col("entity_arn").alias("principal_arn")).agg(
         F.array_sort(F.collect_set("service_namespace")).alias("granted_namespaces")
