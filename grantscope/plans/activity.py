@@ -129,7 +129,7 @@ def service_usage_by_account(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_principals_per_service(spark: SparkSession, root: str) -> DataFrame:
     """Per day and service, an approximate count of distinct calling principals."""
-    return V.approx_distinct_principals_per_service(events(spark, root))
+    return V.approx_distinct_principals_per_service(events(spark, root, distinct=False))
 
 
 def delivery_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
