@@ -120,3 +120,15 @@ def test_incremental_audit_survives_a_crash_between_ledger_and_state(spark, data
     state = go()
     expected = V.last_use_by_service(PA.events(spark, root))
     assert spark_rows(state) == spark_rows(expected.select(*state.columns))
+
+
+def test_one_run_of_several_batches_equals_batch(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    folder, files = _landing(data_dir, 3)
+    for path, chunk in files:
+        pq.write_table(chunk, path)
+    out = tempfile.mkdtemp(prefix="stream-multi-")
+    result = jobs.access_denied_hourly_stream(spark, folder, out, max_files_per_trigger=1)
+    batches = spark.read.parquet(os.path.join(out, "events")).select("batch_id").distinct().count()
+    assert batches == 3
+    assert spark_rows(result) == spark_rows(PA.access_denied_hourly_batch(spark, root).select(*result.columns))
