@@ -49,3 +49,30 @@ def test_password_requirements_and_latest_snapshot(spark):
     changed = {(r.account_id, r.captured_at.month): r.changed for r in trend}
     assert changed[("000000000001", 1)] is False and changed[("000000000001", 2)] is True
     assert changed[("000000000002", 2)] is False
+
+
+def test_stale_and_rotated_key_boundaries(spark):
+    from datetime import timedelta
+
+    as_of = datetime(2024, 4, 1, tzinfo=timezone.utc)
+    edge = as_of - timedelta(days=90)
+
+    def key(kid, status, created, used):
+        return {"access_key_id": kid, "account_id": "000000000001", "user_name": "u", "user_arn": "arn:u",
+                "status": status, "create_date": created, "last_used_date": used, "last_used_service": None,
+                "last_used_region": None}
+
+    rows = [
+        key("AKIA0EXACT", "Active", edge - timedelta(days=10), edge),                      # used exactly 90 days ago
+        key("AKIA1OLDER", "Active", edge - timedelta(days=10), edge - timedelta(microseconds=1)),
+        key("AKIA2NEVER", "Active", edge - timedelta(microseconds=1), None),
+        key("AKIA3FRESH", "Active", edge, None),
+        key("AKIA4OFF", "Inactive", edge - timedelta(days=400), None),
+        key("AKIA1OLDER", "Active", edge - timedelta(days=10), edge - timedelta(microseconds=1)),  # repeated row
+    ]
+    keys = spark.createDataFrame(rows, schemas.ACCESS_KEYS)
+    stale = {r.access_key_id: r.days_idle for r in C.stale_access_keys(keys, as_of).collect()}
+    assert stale == {"AKIA1OLDER": 90, "AKIA2NEVER": 90}
+    rotated = {r.resource_id: r.compliance for r in C.rule_access_keys_rotated(keys, as_of).collect()}
+    assert rotated == {"AKIA0EXACT": "NON_COMPLIANT", "AKIA1OLDER": "NON_COMPLIANT",
+                       "AKIA2NEVER": "NON_COMPLIANT", "AKIA3FRESH": "COMPLIANT"}
