@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import decontamination, mixture, quality, secrets, similarity, spans, toxicity
+from grantscope.llm import decontamination, mixture, page_text, personal_data, quality, secrets, similarity, spans, toxicity, url_filter
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -60,3 +60,24 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the smallest id of the near-duplicates it belongs to."""
     return similarity.near_duplicates(_read(spark, root, "documents"))
+
+
+def personal_data_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the personal data in its text: counts by kind and the list of spans."""
+    found = personal_data.find_personal_data(_read(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        *(spans.counted(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(spans.listed("filter(findings, x -> x.fixed)"), 256).alias("base_sha256"),
+        spans.listed("findings").alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, whether its url is allowed, by path rules and the list of blocked hosts."""
+    return url_filter.judge_urls(_read(spark, root, "pages"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.extract_text(_read(spark, root, "pages"))
