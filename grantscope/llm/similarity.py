@@ -25,6 +25,7 @@ Null, empty and blank texts have an empty set and link with nothing. Repeated ro
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -108,7 +109,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = np.minimum(cells, 255).astype(np.uint8).reshape(-1, 1 << 14)
         n = len(chunks)
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(n, pa.int64()), pa.array(np.arange(n)), pa.nulls(n, pa.int64()), pa.array([c.tobytes() for c in chunks])],
+            [pa.nulls(n, pa.int64()), pa.array(np.arange(n)), pa.nulls(n, pa.int64()), pa.array([zlib.compress(c, 1) for c in chunks])],
             names,
         )
 
@@ -124,7 +125,7 @@ def _unseen(prints: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _summed(chunk: pa.Table) -> pa.Table:
     total = np.zeros(1 << 14, np.int64)
     for part in chunk.column("counts"):
-        total += np.frombuffer(part.as_buffer(), np.uint8)
+        total += np.frombuffer(zlib.decompress(part.as_buffer()), np.uint8)
     return pa.table({"n": chunk.column("n")[:1], "total": pa.array([total.astype(np.int32).tobytes()])})
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from grantscope.llm import text_arrays as ta
 
 TERM_BITS = 20
-MAX_ROWS = 12_000
+MAX_ROWS = 8_000
 #: Bytes of a longer term that also count as a term.
 BEGINNINGS = (5, 7)
 MAX_TERMS = 4_096
