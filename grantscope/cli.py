@@ -20,8 +20,8 @@ from pyspark.sql import SparkSession
 from grantscope import config
 from grantscope.operators import reports as R
 from grantscope.plans.audit import AuditRun
+from grantscope.plans.reports import publish
 from grantscope.session import build_session
-from grantscope.sources import report_files
 
 
 def parse_time(text: str) -> datetime:
@@ -52,27 +52,19 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
-    run = AuditRun(
-        spark,
-        args.exports,
-        as_of=args.as_of,
-        role_filter=args.role_filter,
-        user_filter=args.user_filter,
-        audit_roles=not args.users_only,
-        audit_users=not args.roles_only,
-        default_threshold_days=args.threshold,
-    )
+    options = {
+        "role_filter": args.role_filter,
+        "user_filter": args.user_filter,
+        "audit_roles": not args.users_only,
+        "audit_users": not args.roles_only,
+        "default_threshold_days": args.threshold,
+    }
+    run = AuditRun(spark, args.exports, as_of=args.as_of, **options)
     summary = run.summary()
     summary.write.mode("overwrite").parquet(f"{args.output}/summary")
     run.details().write.mode("overwrite").partitionBy("account_id").parquet(f"{args.output}/details")
     if args.store:
-        metadata = R.report_metadata(run.t.accounts, args.as_of, args.request_id)
-        report_files.write_run(
-            args.store,
-            R.full_report_records(run.details(), metadata),
-            R.summary_report(run.summary(), metadata),
-            R.report_keys(run.t.accounts, args.as_of),
-        )
+        publish(spark, args.exports, args.store, args.as_of, args.request_id, **options)
     if args.digest:
         written = spark.read.parquet(f"{args.output}/summary")
         for row in R.summary_digest(written).orderBy("account_id").toLocalIterator():

@@ -9,7 +9,7 @@ all events of one principal in a single task.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -230,12 +230,8 @@ def policy_rightsizing(
     window_days: int = 90,
 ) -> DataFrame:
     """Per principal with grants: actions used in the window, and granted namespaces left untouched."""
-    until_us = to_micros(as_of)
-    since_us = until_us - window_days * MICROS_PER_DAY
-    t = micros(F.col("event_time"))
-    window = _with_principal(events).filter(
-        F.col("error_code").isNull() & (t >= F.lit(since_us)) & (t <= F.lit(until_us))
-    )
+    since, until = ts_lit(as_of - timedelta(days=window_days)), ts_lit(as_of)
+    window = _with_principal(events).filter(F.col("error_code").isNull() & F.col("event_time").between(since, until))
     actions = (
         window.select(
             F.col("principal_arn").alias("entity_arn"),

@@ -48,9 +48,16 @@ def as_array(text: Column) -> Column:
 
 
 def _statement_texts(document: Column) -> Column:
-    """The Statement member as an array of JSON texts, or null when the document is no policy."""
-    top = F.from_json(document, "Statement string")
-    text = F.trim(top["Statement"])
+    """The Statement member as an array of JSON texts, or null when the document is no policy.
+
+    The document is parsed as the one element of a list, so that text after its closing brace
+    makes it invalid; names and texts must be in double quotes.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.json_array_length(F.concat(F.lit("["), document, F.lit("]"))) == 1
+    top = F.when(alone, F.from_json(document, "Statement string", strict))
+    quoted = F.regexp_like(document, F.lit(r'"Statement"\s*:\s*"'))  # a text that may hold JSON
+    text = F.when(~quoted, F.trim(top["Statement"]))
     elements = (
         F.when(text.startswith("{"), F.array(text))
         .when(text.startswith("["), F.from_json(text, ArrayType(StringType())))
@@ -61,9 +68,14 @@ def _statement_texts(document: Column) -> Column:
     return F.when(F.coalesce(valid, F.lit(False)), elements)
 
 
-def parse_documents(policy_documents: DataFrame) -> DataFrame:
-    """Distinct policy rows with ``statement_texts``: null marks a document that is not a valid policy."""
-    return policy_documents.dropDuplicates().withColumn(
+def parse_documents(policy_documents: DataFrame, distinct: bool = True) -> DataFrame:
+    """Policy rows with ``statement_texts``: null marks a document that is not a valid policy.
+
+    Repeated rows are removed first, which shuffles the document texts. Jobs whose result is a
+    set pass ``distinct=False``, since repeats change nothing there.
+    """
+    rows = policy_documents.dropDuplicates() if distinct else policy_documents
+    return rows.withColumn(
         "statement_texts", _statement_texts(F.col("document"))
     )
 
@@ -176,7 +188,7 @@ def public_resource_policies(statements: DataFrame) -> DataFrame:
     )
     return open_stmts.groupBy("account_id", "attached_to").agg(
         F.count(F.lit(1)).cast("bigint").alias("public_statements"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("actions")))).alias("actions"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("actions")))).alias("actions"),
     )
 
 

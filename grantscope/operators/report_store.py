@@ -69,7 +69,10 @@ def report_storage_by_class(retention: DataFrame) -> DataFrame:
 
 
 def report_run_integrity(objects: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per stored run: whether both report files exist, versions stored, and a known account name."""
+    """Per stored run: whether both report files exist, versions stored, and a known account name.
+
+    Folders whose name is not a valid time hold no run.
+    """
     files = objects.filter(~F.col("is_delete_marker") & F.col("object_key").rlike(RUN_FILE_PATTERN)).withColumns(
         _run_parts(F.col("object_key"))
     )
@@ -79,7 +82,7 @@ def report_run_integrity(objects: DataFrame, accounts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("versions"),
     )
     names = accounts.select("account_name").distinct().withColumn("known_account", F.lit(True))
-    return runs.join(names, "account_name", "left").select(
+    return runs.filter(run_time(F.col("run_stamp")).isNotNull()).join(names, "account_name", "left").select(
         "bucket",
         "account_name",
         run_time(F.col("run_stamp")).alias("run_time"),
@@ -103,7 +106,9 @@ def latest_pointer(objects: DataFrame) -> DataFrame:
         F.max(F.when(F.col("file_name") == F.lit(config.FULL_REPORT_FILE), F.col("object_key"))).alias("report"),
         F.max(F.when(F.col("file_name") == F.lit(config.SUMMARY_FILE), F.col("object_key"))).alias("summary"),
     )
-    finished = runs.filter(F.col("report").isNotNull() & F.col("summary").isNotNull())
+    finished = runs.filter(
+        F.col("report").isNotNull() & F.col("summary").isNotNull() & run_time(F.col("run_stamp")).isNotNull()
+    )
     best = finished.groupBy("bucket", "account_name").agg(
         F.max_by(F.struct("report", "summary", "run_stamp"), F.col("run_stamp")).alias("run")
     )

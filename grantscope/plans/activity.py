@@ -22,7 +22,8 @@ BACKFILL_FIRST_CUTOFF = datetime(2024, 1, 8, tzinfo=timezone.utc)
 BACKFILL_WEEKS = 13
 
 
-def events(spark: SparkSession, root: str, until: datetime | None = None, distinct: bool = True) -> DataFrame:
+def events(spark: SparkSession, root: str, until: datetime | None = None, distinct: bool = True,
+           columns: list[str] | None = None) -> DataFrame:
     """Normalised events, optionally only those at or before ``until``.
 
     The time filter is applied to the raw rows, before de-duplication (copies share their
@@ -33,7 +34,7 @@ def events(spark: SparkSession, root: str, until: datetime | None = None, distin
     raw = Tables(spark, root).api_activity
     if until is not None:
         raw = raw.filter(F.col("event_time") <= ts_lit(until))
-    return S.scan_activity(raw) if distinct else S.normalize_events(raw)
+    return S.scan_activity(raw, columns) if distinct else S.normalize_events(raw)
 
 
 def scan_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +49,11 @@ def audited_grants(spark: SparkSession, root: str) -> DataFrame:
     return V.audited_grants(grants, AuditRun(spark, root).audited())
 
 
-def _accessed(spark: SparkSession, root: str, as_of: datetime) -> DataFrame:
-    until = events(spark, root, until=as_of)
+USE_COLUMNS = ["principal_arn", "service_namespace", "event_time"]
+
+
+def _accessed(spark: SparkSession, root: str, as_of: datetime, distinct: bool = True) -> DataFrame:
+    until = events(spark, root, until=as_of, distinct=distinct, columns=USE_COLUMNS)
     return V.last_accessed_from_activity(audited_grants(spark, root), V.last_use_by_service(until))
 
 
@@ -67,7 +71,9 @@ def audit_from_activity(spark: SparkSession, root: str, as_of: datetime = config
     """
     t = Tables(spark, root)
     run = AuditRun(spark, root, as_of=as_of)
-    classified = V.classify_grants(_accessed(spark, root, as_of), t.accounts, as_of)
+    # Only the time of the last use counts here, so repeated deliveries may stay.
+    accessed = _accessed(spark, root, as_of, distinct=False).drop("event_count")
+    classified = V.classify_grants(accessed, t.accounts, as_of)
     path = grants_path or scratch_path(spark, "activity-audit-grants")
     classified.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
@@ -102,14 +108,18 @@ def policy_rightsizing(spark: SparkSession, root: str, as_of: datetime = config.
                                 window_days)
 
 
+ROOT_COLUMNS = ["account_id", "identity_type", "event_time", "error_code", "aws_region"]
+
+
 def root_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account, use of the root identity."""
-    return V.root_activity(events(spark, root))
+    return V.root_activity(events(spark, root, columns=ROOT_COLUMNS))
 
 
 def cross_account_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per account, activity by identities of other accounts."""
-    return V.cross_account_activity(events(spark, root), Tables(spark, root).accounts)
+    columns = ["account_id", "identity_account_id", "principal_arn", "event_time"]
+    return V.cross_account_activity(events(spark, root, columns=columns), Tables(spark, root).accounts)
 
 
 def principal_daily_activity(spark: SparkSession, root: str) -> DataFrame:

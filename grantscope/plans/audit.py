@@ -36,8 +36,10 @@ class AuditRun:
         audit_roles: bool = True,
         audit_users: bool = True,
         default_threshold_days: int = config.DEFAULT_THRESHOLD_DAYS,
+        threshold_days: int | None = None,
     ):
         self.t = Tables(spark, root)
+        self.threshold_days = threshold_days
         self.default_threshold_days = default_threshold_days
         self.as_of = as_of
         self.role_filter = role_filter
@@ -45,6 +47,11 @@ class AuditRun:
         self.audit_roles = audit_roles
         self.audit_users = audit_users
 
+    def accounts(self) -> DataFrame:
+        """The account table with the threshold that this run uses for each account."""
+        used = F.coalesce(F.lit(self.threshold_days), "threshold_days", F.lit(self.default_threshold_days))
+        return self.t.accounts.withColumn("threshold_days", used.cast("bigint"))
+
     def listed(self) -> DataFrame:
         return listings.scan_principals(self.t.role_pages, self.t.user_pages, self.t.accounts)
 
@@ -63,7 +70,7 @@ class AuditRun:
     def with_errors(self) -> DataFrame:
         """Audited principals with their job's error text and their account's threshold."""
         errors = A.audit_errors(self.audited(), reports.chosen_jobs(self.t.access_reports))
-        return A.with_thresholds(errors, self.t.accounts, self.default_threshold_days)
+        return A.with_thresholds(errors, self.accounts(), self.threshold_days or self.default_threshold_days)
 
     def services(self) -> DataFrame:
         return A.normalize_services(reports.scan_last_accessed(self.t.access_reports))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ def parsed_documents(spark: SparkSession, root: str) -> DataFrame:
     return X.parse_documents(Tables(spark, root).policy_documents)
 
 
-def statements(spark: SparkSession, root: str) -> DataFrame:
-    return X.policy_statements(parsed_documents(spark, root))
+def statements(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    return X.policy_statements(X.parse_documents(Tables(spark, root).policy_documents, distinct))
 
 
 def policy_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -35,18 +36,17 @@ def invalid_policy_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def granted_services(spark: SparkSession, root: str) -> DataFrame:
     """Per role or user, the distinct service namespaces its identity policies allow."""
-    return X.granted_services(statements(spark, root))
+    return X.granted_services(statements(spark, root, distinct=False))
 
 
 def external_access_findings(spark: SparkSession, root: str, scope: str = "ACCOUNT") -> DataFrame:
     """Trust and resource grants to everyone or to principals outside the account (or organisation)."""
-    t = Tables(spark, root)
-    return X.external_access_findings(X.policy_statements(X.parse_documents(t.policy_documents)), t.accounts, scope)
+    return X.external_access_findings(statements(spark, root, distinct=False), Tables(spark, root).accounts, scope)
 
 
 def archive_findings(spark: SparkSession, root: str) -> DataFrame:
     """The same-account archive rule over every AWS principal of trust and resource grants."""
-    return X.archive_findings(statements(spark, root))
+    return X.archive_findings(statements(spark, root, distinct=False))
 
 
 REVIEW_COLUMNS = [
@@ -60,25 +60,24 @@ def external_access_review(spark: SparkSession, root: str, scope: str = "ACCOUNT
     """Parse policies, find external grants, apply the archive rule and publish the findings.
 
     Writes two Parquet tables under ``output`` (default: a new folder under the checkpoint
-    root): ``quarantine`` with the invalid documents and ``findings``, both partitioned by
-    ``reviewed_at`` with dynamic partition overwrite, so rerunning the same as_of replaces
-    that review and leaves other reviews untouched. Returns the findings read back.
+    root): ``quarantine`` with the invalid documents and ``findings``, each with one folder
+    per review. Rerunning the same as_of replaces that review's folders, also when nothing is
+    found any more, and leaves other reviews untouched. Returns the findings read back.
     """
     out = output or scratch_path(spark, "external-access-review")
     t = Tables(spark, root)
-    parsed = X.parse_documents(t.policy_documents)
-    stamp = ts_lit(as_of).alias("reviewed_at")
-    quarantine = X.invalid_policy_documents(parsed).select("*", stamp)
-    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reviewed_at").parquet(f"{out}/quarantine"))
-    stmts = X.policy_statements(parsed)
-    findings = X.external_access_findings(stmts, t.accounts, scope)
-    status = X.archive_findings(stmts).select(*X.STATEMENT_KEY, "principal_aws", "status")
-    reviewed = findings.join(status, X.STATEMENT_KEY + ["principal_aws"], "left").select("*", stamp)
-    (reviewed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reviewed_at").parquet(f"{out}/findings"))
-    back = spark.read.parquet(f"{out}/findings").filter(F.col("reviewed_at") == ts_lit(as_of))
-    return back.select(*REVIEW_COLUMNS)
+    review = f"review={as_of.astimezone(timezone.utc):%Y-%m-%d_%H-%M-%S}"
+    parsed = X.parse_documents(t.policy_documents).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        X.invalid_policy_documents(parsed).withColumn("reviewed_at", ts_lit(as_of)).write.mode("overwrite").parquet(
+            f"{out}/quarantine/{review}"
+        )
+        findings = X.archive_status(X.external_access_findings(X.policy_statements(parsed), t.accounts, scope))
+        reviewed = findings.withColumn("reviewed_at", ts_lit(as_of)).select(*REVIEW_COLUMNS)
+        reviewed.write.mode("overwrite").parquet(f"{out}/findings/{review}")
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(reviewed.schema).parquet(f"{out}/findings/{review}")
 
 
 def public_resource_policies(spark: SparkSession, root: str) -> DataFrame:
@@ -88,18 +87,18 @@ def public_resource_policies(spark: SparkSession, root: str) -> DataFrame:
 
 def admin_equivalent_principals(spark: SparkSession, root: str) -> DataFrame:
     """Roles and users whose identity policies allow every action on every resource."""
-    return X.admin_equivalent_principals(statements(spark, root))
+    return X.admin_equivalent_principals(statements(spark, root, distinct=False))
 
 
 def trust_reachability(spark: SparkSession, root: str) -> DataFrame:
     """Every role reachable from each principal by a chain of allowed role assumptions."""
-    return graphs.transitive_closure(X.trust_edges(statements(spark, root)))
+    return graphs.transitive_closure(X.trust_edges(statements(spark, root, distinct=False)))
 
 
 def cross_account_trust_components(spark: SparkSession, root: str) -> DataFrame:
     """Member accounts grouped into components linked by cross-account trust or resource grants."""
     t = Tables(spark, root)
-    links = X.account_links(X.policy_statements(X.parse_documents(t.policy_documents)), t.accounts)
+    links = X.account_links(statements(spark, root, distinct=False), t.accounts)
     nodes = t.accounts.select(F.col("account_id").alias("node")).distinct()
     labels = graphs.connected_components(nodes, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))

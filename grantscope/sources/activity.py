@@ -38,12 +38,15 @@ def normalize_events(api_activity: DataFrame) -> DataFrame:
     )
 
 
-def scan_activity(api_activity: DataFrame) -> DataFrame:
+def scan_activity(api_activity: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every distinct event once: rows sharing an ``event_id`` are repeated deliveries.
 
-    Late and out-of-order rows are kept; nothing is dropped for lateness.
+    Late and out-of-order rows are kept; nothing is dropped for lateness. Repeated deliveries
+    are equal, so ``distinct`` removes them without a sort, and filters pass through it to the
+    scan. Jobs that need few ``columns`` name them, so that no others are read or shuffled.
     """
-    return normalize_events(api_activity).dropDuplicates(["event_id"])
+    rows = normalize_events(api_activity)
+    return (rows.select("event_id", *columns) if columns else rows).distinct()
 
 
 # Raw log files: JSON documents holding a "Records" array, stored under AWSLogs/{account}/...

@@ -29,22 +29,27 @@ from pyspark.sql import functions as F
 from grantscope import schemas
 
 RAW_COLUMNS = [f.name for f in schemas.API_ACTIVITY.fields]
-ACTIVITY_FILE_GLOB = "api_activity*.parquet"
+ACTIVITY_GLOB = "api_activity*.parquet"
+#: What Spark says of a folder that doesn't exist, or that no row was written to yet.
+NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None before its first rows; any other failure to read it is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NO_TABLE_YET:
+            raise
         return None
 
 
 def activity_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the activity files (``api_activity*.parquet``) arriving in ``source_dir``."""
-    reader = spark.readStream.schema(schemas.API_ACTIVITY).option("pathGlobFilter", ACTIVITY_FILE_GLOB)
+    """A stream over the activity tables (``api_activity*.parquet``, files or folders) in ``source_dir``."""
+    reader = spark.readStream.schema(schemas.API_ACTIVITY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{ACTIVITY_GLOB}")
 
 
 class EventLedger:
@@ -103,6 +108,10 @@ class VersionedTable:
     def __init__(self, path: str):
         self.path = path
 
+    def newest_version(self, spark: SparkSession) -> int | None:
+        table = read_if_exists(spark, self.path)
+        return None if table is None else table.agg(F.max("version").alias("v")).collect()[0].v
+
     def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         table = read_if_exists(spark, self.path)
         if table is None:

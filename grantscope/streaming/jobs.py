@@ -10,7 +10,7 @@ folder, then updates derived tables from the events the batch stored:
   written with dynamic partition overwrite, so late events land in their own hour;
 * sessions -- per-(principal, 30-minute bucket) summaries maintained per event date,
   stitched into sessions after each run;
-* first service use -- a versioned table merged with ``min``, and per-batch alerts for
+* first service use -- a versioned table merged with ``min``, and per-run alerts for
   first uses that appeared or moved earlier.
 
 All outputs are Parquet folders under one ``output`` root; progress is in
@@ -232,29 +232,27 @@ def _merge_first_use(previous: DataFrame | None, update: DataFrame) -> DataFrame
 
 def first_service_use_stream(spark: SparkSession, source_dir: str, output: str, grants: DataFrame,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """First use of each service by each principal; each batch emits the first uses it created or moved."""
+    """First use of each service by each principal; each run emits once the first uses it created or moved.
+
+    The alerts table is versioned like the state: a run adds the differences between its last
+    state and the one the newest alerts were made from, however many batches it took.
+    """
     state = VersionedTable(f"{output}/first_use")
-    alerts_path = f"{output}/first_use_alerts"
+    alerts = VersionedTable(f"{output}/first_use_alerts")
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
         previous = state.latest(spark, before=batch_id)
-        merged = _merge_first_use(previous, V.first_service_use(normalize_events(new)))
-        state.write(merged, batch_id)
-        written = state.latest(spark)
-        changed = written if previous is None else written.join(
-            previous, ["principal_arn", "service_namespace", "first_event_time", "first_event_id"], "left_anti"
-        )
-        (
-            V.flag_granted(changed, grants)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(alerts_path)
-        )
+        state.write(_merge_first_use(previous, V.first_service_use(normalize_events(new))), batch_id)
 
     _ingest(spark, source_dir, output, update, max_files_per_trigger)
     current = state.latest(spark)
+    newest, told = state.newest_version(spark), alerts.newest_version(spark)
+    if newest is not None and newest != told:
+        changed = current
+        if told is not None:
+            columns = ["principal_arn", "service_namespace", "first_event_time", "first_event_id"]
+            changed = current.join(state.latest(spark, before=told + 1), columns, "left_anti")
+        alerts.write(V.flag_granted(changed, grants), newest)
     if current is None:
         return spark.createDataFrame([], "principal_arn string, service_namespace string, "
                                          "first_event_time timestamp, first_event_id string, is_granted boolean")
