@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import decontamination, mixture, page_text, personal_data, quality, secrets, similarity, spans, toxicity, url_filter
+from grantscope.llm import decontamination, mixture, page_text, personal_data, quality, repeats, secrets, similarity, spans, toxicity, url_filter
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -81,3 +81,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of every page."""
     return page_text.extract_text(_read(spark, root, "pages"))
+
+
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how much of its text repeats elsewhere, and a digest of what is left."""
+    return repeats.remove_repeats(_read(spark, root, "documents"))
