@@ -123,10 +123,19 @@ def repeated_starts(contents: list[bytes], length: int = LENGTH) -> list[np.ndar
 
 
 def _shard(rows: pa.Table) -> pa.Table:
-    """Covered ranges of the texts. A run holds exactly the strings that start in it, each place once."""
+    """Covered ranges of the texts. A run holds exactly the strings that start in it, each place once.
+
+    Equal runs are sorted once: every string that starts in them repeats.
+    """
     name, start = rows.column("name").to_numpy(), rows.column("start").to_numpy()
+    contents = rows.column("content").combine_chunks().dictionary_encode()
+    run = contents.indices.to_numpy()
+    different = contents.dictionary.to_pylist()
+    found = repeated_starts(different)
+    for i in np.flatnonzero(np.bincount(run) > 1):
+        found[i] = np.arange(len(different[i]) - LENGTH + 1)
     out = []
-    for i, places in enumerate(repeated_starts(rows.column("content").to_pylist())):
+    for i, places in enumerate(found[k] for k in run):
         if len(places):
             at = start[i] + places
             parts = np.split(at, np.flatnonzero(np.diff(at) > LENGTH) + 1)
