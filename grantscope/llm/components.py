@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from grantscope.session import checkpoint_root
 
+LINKS_PER_TASK = 250_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a bigint, b bigint); root is the smallest node it reaches.
@@ -27,12 +29,15 @@ def component_roots(links: DataFrame) -> DataFrame:
         if state == known:
             return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
         known = state
+        # A step over few links runs in few tasks, however many partitions they came in.
+        tasks = 1 + state[0] // LINKS_PER_TASK
+        stars = stars.coalesce(tasks)
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
         large = both.filter("root > node").join(least, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        large = large.filter("node > root").distinct()
+        large = large.filter("node > root").coalesce(tasks).distinct().coalesce(tasks)
         least = large.groupBy("node").agg(F.min("root").alias("least"))
         small = large.join(least, "node").select(F.explode(F.array(
             F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root"))
         )).alias("link")).select("link.*")
-        stars = small.filter("node > root").distinct().checkpoint()
+        stars = small.filter("node > root").coalesce(tasks).distinct().coalesce(tasks).checkpoint()
