@@ -13,22 +13,27 @@ overwrites the same partitions in step 3, so no event is lost or stored twice ho
 often a batch runs. Late events, however late, are stored: there is no watermark, because
 the audit is about old accesses. Progress lives in the stream's checkpoint folder.
 
-State tables derived from the ledger are versioned by batch id (:class:`VersionedTable`):
-version ``b`` is computed from the newest version before ``b`` and the events batch ``b``
-stored, and is written with overwrite, so a replay rewrites the same version.
+State tables derived from the ledger are versioned by batch id. A batch adds to a
+:class:`MergedTable` only what its own events say; reading combines the batches. Every
+version is written with overwrite, so a replay rewrites the same one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from grantscope import schemas
 
 RAW_COLUMNS = [f.name for f in schemas.API_ACTIVITY.fields]
+LEDGER_SCHEMA = StructType([*schemas.API_ACTIVITY.fields, StructField("event_date", DateType()), StructField("batch_id", LongType())])
+#: A merged table gets a combined version at every batch whose id is one less than a multiple of this.
+COMBINE_EVERY = 20
 ACTIVITY_GLOB = "api_activity*.parquet"
 #: What Spark says of a folder that doesn't exist, or that no row was written to yet.
 NO_TABLE_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -68,8 +73,15 @@ class EventLedger:
             return spark.createDataFrame([], schemas.API_ACTIVITY)
         return table.select(*RAW_COLUMNS)
 
-    def batch_events(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return self.table(spark).filter(F.col("batch_id") == F.lit(batch_id)).select(*RAW_COLUMNS)
+    def days(self, spark: SparkSession, dates: list[date], batch: str = "*") -> DataFrame:
+        """The stored events of some dates, of every batch or of one; only their folders are listed."""
+        folders = f"{self.path}/event_date={{{','.join(map(str, dates))}}}/batch_id={batch}"
+        try:
+            return spark.read.schema(LEDGER_SCHEMA).option("basePath", self.path).parquet(folders)
+        except AnalysisException as error:
+            if error.getCondition() not in NO_TABLE_YET:
+                raise
+            return spark.createDataFrame([], LEDGER_SCHEMA)
 
     def append_new(self, batch: DataFrame, batch_id: int) -> list:
         """Store the events of ``batch`` not stored before; returns the event dates it touched."""
@@ -82,16 +94,11 @@ class EventLedger:
         )
         try:
             dates = [r.event_date for r in events.select("event_date").distinct().collect()]
-            stored = self.table(spark)
-            if stored is not None and dates:
-                seen = stored.filter(
-                    F.col("event_date").isin(dates) & (F.col("batch_id") != F.lit(batch_id))
-                ).select("event_date", "event_id")
-                events_new = events.join(seen, ["event_date", "event_id"], "left_anti")
-            else:
-                events_new = events
+            if not dates:
+                return dates
+            seen = self.days(spark, dates).filter(F.col("batch_id") != F.lit(batch_id)).select("event_date", "event_id")
             (
-                events_new.hint("rebalance", "event_date")
+                events.join(seen, ["event_date", "event_id"], "left_anti").hint("rebalance", "event_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id")
@@ -133,6 +140,47 @@ class VersionedTable:
         )
 
 
+class MergedTable(VersionedTable):
+    """A table that is the combination of what each batch adds, kept as one small version a batch.
+
+    ``combine`` reduces the rows of several batches to one for each key; combining combined
+    rows again must give the same. Now and then a version is also written with everything up to
+    it (``holds=all``), so that reading needs a bounded number of versions.
+    """
+
+    def __init__(self, path: str, combine: Callable[[DataFrame], DataFrame]):
+        super().__init__(path)
+        self.combine = combine
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        table = read_if_exists(spark, self.path)
+        if table is None:
+            return None
+        if before is not None:
+            table = table.filter(F.col("version") < F.lit(before))
+        base = table.filter("holds = 'all'").agg(F.max("version").alias("v")).collect()[0].v
+        if base is None:
+            base = -1
+        table = table.filter(f"holds = 'all' and version = {base} or holds = 'batch' and version > {base}")
+        return self.combine(table.drop("holds", "version"))
+
+    def write(self, df: DataFrame, version: int) -> None:
+        self._write(df, version, "batch")
+        if version % COMBINE_EVERY == COMBINE_EVERY - 1:
+            before = self.latest(df.sparkSession, before=version)
+            self._write(df if before is None else self.combine(before.unionByName(df)), version, "all")
+
+    def _write(self, df: DataFrame, version: int, holds: str) -> None:
+        (
+            df.withColumn("holds", F.lit(holds))
+            .withColumn("version", F.lit(version).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("holds", "version")
+            .parquet(self.path)
+        )
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,

@@ -4,13 +4,13 @@ Every job stores the events exactly once in an :class:`EventLedger` under its ou
 folder, then updates derived tables from the events the batch stored:
 
 * de-duplicated activity table -- the ledger itself;
-* last-use state per (principal, service) -- a versioned table merged with ``max``/sum,
+* last-use state per (principal, service) -- what each batch adds, merged with ``max``/sum,
   plus the per-run audit summary at the run's ``as_of``;
 * hourly denied calls -- recomputed from the ledger for the event dates a batch touched,
   written with dynamic partition overwrite, so late events land in their own hour;
 * sessions -- per-(principal, 30-minute bucket) summaries maintained per event date,
   stitched into sessions after each run;
-* first service use -- a versioned table merged with ``min``, and per-run alerts for
+* first service use -- what each batch adds, merged with ``min``, and per-run alerts for
   first uses that appeared or moved earlier.
 
 All outputs are Parquet folders under one ``output`` root; progress is in
@@ -30,7 +30,15 @@ from grantscope.functions.columns import micros, to_micros
 from grantscope.operators import activity as V
 from grantscope.operators import audit as A
 from grantscope.sources.activity import normalize_events
-from grantscope.streaming.event_log import EventLedger, VersionedTable, activity_stream, read_if_exists, run_available
+from grantscope.streaming.event_log import (
+    RAW_COLUMNS,
+    EventLedger,
+    MergedTable,
+    VersionedTable,
+    activity_stream,
+    read_if_exists,
+    run_available,
+)
 
 
 def _ingest(
@@ -45,7 +53,8 @@ def _ingest(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         dates = ledger.append_new(batch, batch_id)
         if after_store is not None and dates:
-            after_store(batch.sparkSession, batch_id, dates, ledger.batch_events(batch.sparkSession, batch_id))
+            new = ledger.days(batch.sparkSession, dates, str(batch_id)).select(*RAW_COLUMNS)
+            after_store(batch.sparkSession, batch_id, dates, new)
 
     run_available(activity_stream(spark, source_dir, max_files_per_trigger), f"{output}/checkpoint", on_batch)
     return ledger
@@ -62,17 +71,9 @@ def activity_dedup_stream(spark: SparkSession, source_dir: str, output: str,
 # Incremental audit
 # ---------------------------------------------------------------------------
 
-def _merge_last_use(previous: DataFrame | None, update: DataFrame) -> DataFrame:
-    if previous is None:
-        return update
-    joined = previous.alias("p").join(update.alias("u"), ["principal_arn", "service_namespace"], "full")
-    return joined.select(
-        "principal_arn",
-        "service_namespace",
-        F.greatest(F.col("p.last_event_time"), F.col("u.last_event_time")).alias("last_event_time"),
-        (F.coalesce(F.col("p.event_count"), F.lit(0)) + F.coalesce(F.col("u.event_count"), F.lit(0)))
-        .cast("bigint")
-        .alias("event_count"),
+def _merge_last_use(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("principal_arn", "service_namespace").agg(
+        F.max("last_event_time").alias("last_event_time"), F.sum("event_count").cast("bigint").alias("event_count")
     )
 
 
@@ -96,11 +97,10 @@ def incremental_activity_audit(
     state, the run's audit is computed from the ledger instead, which holds every event.
     Returns the state table.
     """
-    state = VersionedTable(f"{output}/last_use")
+    state = MergedTable(f"{output}/last_use", _merge_last_use)
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
-        fresh = V.last_use_by_service(normalize_events(new))
-        state.write(_merge_last_use(state.latest(spark, before=batch_id), fresh), batch_id)
+        state.write(V.last_use_by_service(normalize_events(new)), batch_id)
 
     ledger = _ingest(spark, source_dir, output, update, max_files_per_trigger)
     current = state.latest(spark)
@@ -152,8 +152,7 @@ def access_denied_hourly_stream(spark: SparkSession, source_dir: str, output: st
     ledger = EventLedger(f"{output}/events")
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
-        days = ledger.table(spark).filter(F.col("event_date").isin(dates))
-        hourly = V.access_denied_hourly(normalize_events(days)).withColumn("event_date", F.to_date("window_start"))
+        hourly = V.access_denied_hourly(normalize_events(ledger.days(spark, dates))).withColumn("event_date", F.to_date("window_start"))
         _rewrite_days(hourly, path)
 
     _ingest(spark, source_dir, output, update, max_files_per_trigger)
@@ -177,7 +176,7 @@ def activity_sessions_stream(spark: SparkSession, source_dir: str, output: str,
     bucket = F.floor(micros(F.col("event_time")) / F.lit(float(V.SESSION_GAP_MICROS))).cast("bigint")
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
-        days = normalize_events(ledger.table(spark).filter(F.col("event_date").isin(dates)))
+        days = normalize_events(ledger.days(spark, dates))
         buckets = V.session_buckets(days).withColumn("event_date", F.to_date("first_time"))
         _rewrite_days(buckets, buckets_path)
         ns = (
@@ -220,11 +219,8 @@ def activity_sessions_stream(spark: SparkSession, source_dir: str, output: str,
 # First service use
 # ---------------------------------------------------------------------------
 
-def _merge_first_use(previous: DataFrame | None, update: DataFrame) -> DataFrame:
-    if previous is None:
-        return update
-    both = previous.unionByName(update)
-    first = both.groupBy("principal_arn", "service_namespace").agg(
+def _merge_first_use(parts: DataFrame) -> DataFrame:
+    first = parts.groupBy("principal_arn", "service_namespace").agg(
         F.min(F.struct("first_event_time", "first_event_id")).alias("f")
     )
     return first.select("principal_arn", "service_namespace", "f.first_event_time", "f.first_event_id")
@@ -237,12 +233,11 @@ def first_service_use_stream(spark: SparkSession, source_dir: str, output: str,
     The alerts table is versioned like the state: a run adds the differences between its last
     state and the one the newest alerts were made from, however many batches it took.
     """
-    state = VersionedTable(f"{output}/first_use")
+    state = MergedTable(f"{output}/first_use", _merge_first_use)
     alerts = VersionedTable(f"{output}/first_use_alerts")
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
-        previous = state.latest(spark, before=batch_id)
-        state.write(_merge_first_use(previous, V.first_service_use(normalize_events(new))), batch_id)
+        state.write(V.first_service_use(normalize_events(new)), batch_id)
 
     _ingest(spark, source_dir, output, update, max_files_per_trigger)
     current = state.latest(spark)

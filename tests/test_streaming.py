@@ -105,18 +105,18 @@ def test_incremental_audit_survives_a_crash_between_ledger_and_state(spark, data
     pq.write_table(files[0][1], files[0][0])
     go()
     pq.write_table(files[1][1], files[1][0])
-    original = event_log.VersionedTable.write
+    original = event_log.MergedTable.write
     calls = {"n": 0}
 
     def failing_write(self, df, version):
         calls["n"] += 1
         raise RuntimeError("simulated loss after the ledger write")
 
-    monkeypatch.setattr(event_log.VersionedTable, "write", failing_write)
+    monkeypatch.setattr(event_log.MergedTable, "write", failing_write)
     with pytest.raises(Exception):
         go()
     assert calls["n"] == 1
-    monkeypatch.setattr(event_log.VersionedTable, "write", original)
+    monkeypatch.setattr(event_log.MergedTable, "write", original)
     state = go()
     expected = V.last_use_by_service(PA.events(spark, root))
     assert spark_rows(state) == spark_rows(expected.select(*state.columns))
@@ -132,3 +132,19 @@ def test_one_run_of_several_batches_equals_batch(spark, data_dir):
     batches = spark.read.parquet(os.path.join(out, "events")).select("batch_id").distinct().count()
     assert batches == 3
     assert spark_rows(result) == spark_rows(PA.access_denied_hourly_batch(spark, root).select(*result.columns))
+
+
+def test_merged_state_equals_batch_when_combined_versions_are_written(spark, data_dir, monkeypatch):
+    from grantscope.operators import activity as V
+    from grantscope.streaming import event_log
+
+    monkeypatch.setattr(event_log, "COMBINE_EVERY", 2)
+    root = os.path.join(data_dir, "sf0.001")
+    events = PA.events(spark, root).select("event_id", "event_time", "principal_arn", "service_namespace")
+    state = event_log.MergedTable(tempfile.mkdtemp(prefix="merged-") + "/state", jobs._merge_last_use)
+    for version in (0, 1, 2, 2, 3, 4):  # version 2 is replayed
+        part = events.filter(f"pmod(hash(event_id), 5) = {version}")
+        state.write(V.last_use_by_service(part), version)
+    assert spark_rows(state.latest(spark)) == spark_rows(V.last_use_by_service(events))
+    until = events.filter("pmod(hash(event_id), 5) < 3")
+    assert spark_rows(state.latest(spark, before=3)) == spark_rows(V.last_use_by_service(until))
