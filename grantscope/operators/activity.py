@@ -435,3 +435,92 @@ def flag_granted(first_use: DataFrame, grants: DataFrame) -> DataFrame:
         .withColumn("is_granted", F.coalesce(F.col("g1"), F.col("g2"), F.lit(False)))
         .drop("g1", "g2")
     )
+
+
+# ---------------------------------------------------------------------------
+# Access to withdraw, and whether the log can tell
+# ---------------------------------------------------------------------------
+
+def _idle(last: str, accounts_joined: DataFrame, as_of: datetime) -> Column:
+    """Whether ``last`` is missing or before as_of minus the account's threshold."""
+    days = F.coalesce(accounts_joined["threshold_days"], F.lit(config.DEFAULT_THRESHOLD_DAYS).cast("bigint"))
+    return A.access_status(F.col(last), as_of, days) != F.lit(config.USED)
+
+
+def unused_external_access(findings: DataFrame, events: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """Outside accounts that policies let in but that made no call within the account's threshold.
+
+    Failed calls count as calls. Grants to everyone name no account and are left out.
+    """
+    pair = ["account_id", "external_account"]
+    granted = findings.filter(F.col("external_account").isNotNull() & ~F.col("is_public")).groupBy(*pair).agg(
+        F.count(F.lit(1)).cast("bigint").alias("grants"),
+        F.array_sort(F.collect_set("attached_to")).alias("granted_by"),
+    )
+    calls = _until(events, as_of).groupBy("account_id", F.col("identity_account_id").alias("external_account")).agg(
+        F.max("event_time").alias("last_call_time")
+    )
+    members = accounts.select(F.col("account_id").alias("external_account"), F.lit(True).alias("member")).distinct()
+    rows = granted.join(calls, pair, "left").join(A.account_thresholds(accounts), "account_id", "left")
+    return rows.filter(_idle("last_call_time", rows, as_of)).join(members, "external_account", "left").select(
+        *pair, F.coalesce("member", F.lit(False)).alias("in_org"), "grants", "granted_by", "last_call_time"
+    )
+
+
+def stale_service_linked_roles(roles: DataFrame, events: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """Service-linked roles with the last call to their service in the account and by the role itself.
+
+    A role is a candidate for removal when its service is known and was not called within the
+    account's threshold.
+    """
+    label = F.regexp_extract("path", r"([^./]+)\.amazonaws\.com", 1)
+    linked = roles.filter(F.col("path").startswith(config.SERVICE_LINKED_PATH_PREFIX)).select(
+        "account_id", "entity_arn", "entity_name", F.lower(F.when(label != "", label)).alias("linked_service")
+    )
+    until = _until(events, as_of)
+    calls = until.groupBy("account_id", F.col("service_namespace").alias("linked_service")).agg(
+        F.max("event_time").alias("last_call_time")
+    )
+    own = until.groupBy(F.col("principal_arn").alias("entity_arn")).agg(F.max("event_time").alias("last_role_event_time"))
+    rows = (
+        linked.join(calls, ["account_id", "linked_service"], "left")
+        .join(own, "entity_arn", "left")
+        .join(A.account_thresholds(accounts), "account_id", "left")
+    )
+    return rows.select(
+        "account_id", "entity_arn", "entity_name", "linked_service", "last_call_time", "last_role_event_time",
+        (F.col("linked_service").isNotNull() & _idle("last_call_time", rows, as_of)).alias("is_candidate"),
+    )
+
+
+def activity_log_coverage(events: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
+    """Per account: the log's extent, its days without events, and whether it reaches back a full threshold.
+
+    Days are expected from the first to the last day of the whole log, but not before the
+    account joined. The window runs over one row per day of an account.
+    """
+    daily = _until(events, as_of).groupBy("account_id", F.to_date("event_time").alias("day")).agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+    first, last = daily.select(F.min("day")).scalar(), daily.select(F.max("day")).scalar()
+    expected = accounts.select(
+        "account_id", F.greatest(F.to_date("joined_at"), first).alias("start"), F.date_add(last, 1).alias("day")
+    )
+    present = daily.select("account_id", "day").join(expected.drop("day"), "account_id").filter("day >= start")
+    previous = F.lag("day").over(Window.partitionBy("account_id").orderBy("day"))
+    gap = F.datediff("day", F.coalesce(previous, F.date_sub("start", 1))) - 1
+    gaps = present.unionByName(expected).select("account_id", F.greatest(gap, F.lit(0)).alias("gap"))
+    missing = gaps.groupBy("account_id").agg(
+        F.sum("gap").cast("bigint").alias("missing_days"), F.max("gap").cast("bigint").alias("longest_gap_days")
+    )
+    extent = daily.groupBy("account_id").agg(
+        F.min("first_time").alias("first_event_time"), F.max("last_time").alias("last_event_time")
+    )
+    reach = F.lit(to_micros(as_of)) - F.col("threshold_days") * F.lit(MICROS_PER_DAY)
+    return (
+        A.account_thresholds(accounts).join(extent, "account_id", "left").join(missing, "account_id", "left")
+        .select(
+            "account_id", "first_event_time", "last_event_time", "missing_days", "longest_gap_days",
+            F.coalesce(micros(F.col("first_event_time")) <= reach, F.lit(False)).alias("covers_threshold"),
+        )
+    )

@@ -185,3 +185,23 @@ def principal_usage_clusters(spark: SparkSession, root: str, k: int = 8) -> Data
             F.array_union(F.col("suggested_namespaces"), F.array(F.lit("*"))),
         ),
     )
+
+
+def unused_external_access(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Outside accounts that policies let in but that made no call within the threshold: access to withdraw."""
+    t = Tables(spark, root)
+    findings = X.external_access_findings(X.policy_statements(X.parse_documents(t.policy_documents)), t.accounts)
+    return V.unused_external_access(findings, events(spark, root, until=as_of, distinct=False), t.accounts, as_of)
+
+
+def stale_service_linked_roles(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Service-linked roles, marking those whose service was not called within the threshold."""
+    run = AuditRun(spark, root, as_of=as_of)
+    log = events(spark, root, until=as_of, distinct=False)
+    return V.stale_service_linked_roles(run.roles(), log, run.t.accounts, as_of)
+
+
+def activity_log_coverage(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per account, whether the log is complete and reaches back far enough to call access unused."""
+    log = events(spark, root, until=as_of, distinct=False)
+    return V.activity_log_coverage(log, Tables(spark, root).accounts, as_of)

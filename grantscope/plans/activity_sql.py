@@ -224,3 +224,59 @@ FROM events WHERE principal_arn IS NOT NULL GROUP BY ALL
 """
 
 ACTIVITY_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM api_activity"
+
+UNUSED_EXTERNAL_ACCESS_SQL = _with_prefix(POLICY_BASE_SQL, EVENTS_SQL) + r"""
+SELECT n.account_id, n.external_account, n.external_account IN (SELECT account_id FROM accounts) AS in_org,
+       count(*)::BIGINT AS grants, list_sort(list_distinct(list(n.attached_to))) AS granted_by,
+       (SELECT max(event_time) FROM events e WHERE e.account_id = n.account_id
+        AND e.identity_account_id = n.external_account AND e.event_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00') AS last_call_time
+FROM named n LEFT JOIN accounts a ON a.account_id = n.account_id
+WHERE NOT n.is_public AND n.external_account <> n.account_id
+GROUP BY n.account_id, n.external_account, a.threshold_days
+HAVING last_call_time IS NULL OR epoch_us(last_call_time)
+     < epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - coalesce(a.threshold_days, 90) * 86400000000
+"""
+
+STALE_SERVICE_LINKED_ROLES_SQL = _with_prefix(AUDIT_BASE_SQL, EVENTS_SQL, r"""
+WITH
+linked AS (
+    SELECT account_id, entity_arn, entity_name,
+           lower(nullif(regexp_extract(path, '([^./]+)[.]amazonaws[.]com', 1), '')) AS linked_service
+    FROM roles WHERE starts_with(path, '/aws-service-role/')
+),
+past AS (SELECT * FROM events WHERE event_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+called AS (
+    SELECT l.*, (SELECT max(event_time) FROM past p WHERE p.account_id = l.account_id
+                 AND p.service_namespace = l.linked_service) AS last_call_time,
+           (SELECT max(event_time) FROM past p WHERE p.principal_arn = l.entity_arn) AS last_role_event_time
+    FROM linked l
+)
+""") + r"""
+SELECT c.*, linked_service IS NOT NULL AND (last_call_time IS NULL OR epoch_us(last_call_time)
+     < epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - coalesce(a.threshold_days, 90) * 86400000000) AS is_candidate
+FROM called c LEFT JOIN accounts a USING (account_id)
+"""
+
+ACTIVITY_LOG_COVERAGE_SQL = _with_prefix(EVENTS_SQL, r"""
+WITH
+past AS (SELECT account_id, event_time, event_time::DATE AS day FROM events
+         WHERE event_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00'),
+days AS (SELECT unnest(range(min(day), max(day) + 1, INTERVAL 1 DAY))::DATE AS day FROM past),
+missing AS (
+    SELECT a.account_id, d.day FROM accounts a JOIN days d ON d.day >= a.joined_at::DATE
+    WHERE NOT EXISTS (SELECT 1 FROM past p WHERE p.account_id = a.account_id AND p.day = d.day)
+),
+runs AS (
+    SELECT account_id, count(*) AS n FROM (
+        SELECT account_id, day - row_number() OVER (PARTITION BY account_id ORDER BY day)::INTEGER AS run FROM missing
+    ) GROUP BY account_id, run
+),
+gaps AS (SELECT account_id, sum(n) AS total, max(n) AS longest FROM runs GROUP BY account_id),
+extent AS (SELECT account_id, min(event_time) AS lo, max(event_time) AS hi FROM past GROUP BY account_id)
+""") + r"""
+SELECT a.account_id, lo AS first_event_time, hi AS last_event_time, coalesce(total, 0)::BIGINT AS missing_days,
+       coalesce(longest, 0)::BIGINT AS longest_gap_days,
+       coalesce(epoch_us(lo) <= epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00')
+                - coalesce(threshold_days, 90) * 86400000000, false) AS covers_threshold
+FROM accounts a LEFT JOIN extent USING (account_id) LEFT JOIN gaps USING (account_id)
+"""
