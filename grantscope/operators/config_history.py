@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope import config
@@ -92,3 +92,41 @@ def config_diff(items: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
             F.when(after, F.col("after.configuration_state_id")).alias("state_id_after"),
         )
     )
+
+
+def denied_after_change(items: DataFrame, events: DataFrame, uses: DataFrame) -> DataFrame:
+    """Changes to roles and users that were followed by denied calls of that principal.
+
+    A denied call belongs to the latest change before it. ``events`` holds every event once;
+    ``uses`` may repeat them, as only the first success of each action counts.
+    ``broken_actions`` are the denied actions that had worked before the change.
+
+    Each change is valid until the next one of the same principal. The calls are joined on the
+    principal, which leaves a busy one to be split by Spark, and never sorted by time.
+    """
+    changes = items.filter(F.col("resource_type").isin("AWS::IAM::Role", "AWS::IAM::User")).select(
+        "configuration_state_id", "account_id", F.col("arn").alias("principal_arn"), "capture_time", "item_status"
+    ).distinct()
+    in_order = Window.partitionBy("principal_arn").orderBy("capture_time", "configuration_state_id")
+    changes = changes.filter("principal_arn IS NOT NULL AND capture_time IS NOT NULL").withColumn(
+        "next_time", F.lead("capture_time").over(in_order)
+    )
+    action = ["principal_arn", "service_namespace", "event_name"]
+    denied = events.filter(F.col("error_code") == "AccessDenied").select(*action, "event_time")
+    in_force = (F.col("event_time") >= F.col("capture_time")) & (
+        F.col("next_time").isNull() | (F.col("event_time") < F.col("next_time"))
+    )
+    change = ["configuration_state_id", "account_id", "principal_arn", "capture_time", "item_status"]
+    per_action = (
+        denied.join(changes, "principal_arn").filter(in_force)
+        .groupBy(*change, "service_namespace", "event_name")
+        .agg(F.count(F.lit(1)).alias("denied_events"), F.min("event_time").alias("first_denied_time"))
+    )
+    worked = uses.filter(F.col("error_code").isNull()).groupBy(*action).agg(F.min("event_time").alias("first_success"))
+    had_worked = F.col("first_success") < F.col("capture_time")
+    return per_action.join(worked, action, "left").groupBy(*change).agg(
+        F.sum("denied_events").cast("bigint").alias("denied_events"),
+        F.min("first_denied_time").alias("first_denied_time"),
+        F.array_sort(F.collect_set(F.when(had_worked, F.concat("service_namespace", F.lit(":"), "event_name"))))
+        .alias("broken_actions"),
+    )

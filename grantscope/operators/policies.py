@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from grantscope import config
 from grantscope.functions.columns import is_role_or_user_arn, named_account, namespace_of_action
 
 STATEMENT_FIELDS = (
@@ -36,7 +37,6 @@ STATEMENT_COLUMNS = DOCUMENT_COLUMNS + [
 STATEMENT_KEY = ["account_id", "attached_to", "policy_kind", "policy_name", "statement_pos"]
 
 
-
 def _empty() -> Column:
     return F.array().cast(ArrayType(StringType()))
 
@@ -112,7 +112,8 @@ def policy_statements(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _allow_default(statements: DataFrame, kinds: list[str]) -> DataFrame:
+def allow_default(statements: DataFrame, kinds: list[str]) -> DataFrame:
+    """Allowing statements of the policies in force, of the given kinds."""
     return statements.filter(
         F.col("policy_kind").isin(kinds)
         & F.col("is_default_version")
@@ -120,13 +121,14 @@ def _allow_default(statements: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
-def _identity_allow(statements: DataFrame) -> DataFrame:
-    return _allow_default(statements, ["identity"]).filter(F.col("attached_type").isin("Role", "User"))
+def identity_allow(statements: DataFrame) -> DataFrame:
+    """What roles and users are allowed by their own policies."""
+    return allow_default(statements, ["identity"]).filter(F.col("attached_type").isin("Role", "User"))
 
 
 def granted_services(statements: DataFrame) -> DataFrame:
     """Distinct service namespaces each role or user is allowed by its default identity policies."""
-    actions = _identity_allow(statements).select(
+    actions = identity_allow(statements).select(
         "account_id", F.col("attached_to").alias("entity_arn"), F.explode("actions").alias("action")
     )
     return actions.select(
@@ -136,7 +138,7 @@ def granted_services(statements: DataFrame) -> DataFrame:
 
 def principal_grants(statements: DataFrame) -> DataFrame:
     """Every AWS principal named by an allowing trust or resource statement, once per statement."""
-    elements = _allow_default(statements, ["trust", "resource"]).select(
+    elements = allow_default(statements, ["trust", "resource"]).select(
         *STATEMENT_KEY, F.explode("principal_aws").alias("principal_aws")
     )
     public = F.col("principal_aws") == F.lit("*")
@@ -183,7 +185,7 @@ def archive_findings(statements: DataFrame) -> DataFrame:
 
 def public_resource_policies(statements: DataFrame) -> DataFrame:
     """Resources whose default policy lets anyone in without a condition."""
-    open_stmts = _allow_default(statements, ["resource"]).filter(
+    open_stmts = allow_default(statements, ["resource"]).filter(
         ~F.col("has_condition") & F.array_contains("principal_aws", "*")
     )
     return open_stmts.groupBy("account_id", "attached_to").agg(
@@ -194,7 +196,7 @@ def public_resource_policies(statements: DataFrame) -> DataFrame:
 
 def admin_equivalent_principals(statements: DataFrame) -> DataFrame:
     """Roles and users allowed every action on every resource without a condition."""
-    admin = _identity_allow(statements).filter(
+    admin = identity_allow(statements).filter(
         ~F.col("has_condition")
         & (F.array_contains("actions", "*") | F.array_contains("actions", "*:*"))
         & F.array_contains("resources", "*")
@@ -207,7 +209,7 @@ def admin_equivalent_principals(statements: DataFrame) -> DataFrame:
 def trust_edges(statements: DataFrame) -> DataFrame:
     """Who may assume which role: (source_arn, target_arn) from allowing default trust statements."""
     return (
-        _allow_default(statements, ["trust"])
+        allow_default(statements, ["trust"])
         .select(F.explode("principal_aws").alias("source_arn"), F.col("attached_to").alias("target_arn"))
         .filter(is_role_or_user_arn(F.col("source_arn")))
         .distinct()
@@ -217,7 +219,7 @@ def trust_edges(statements: DataFrame) -> DataFrame:
 def account_links(statements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Undirected links between two member accounts through trust or resource grants."""
     members = accounts.select("account_id").distinct()
-    elements = _allow_default(statements, ["trust", "resource"]).select(
+    elements = allow_default(statements, ["trust", "resource"]).select(
         "account_id", F.explode("principal_aws").alias("principal_aws")
     )
     named = elements.select("account_id", named_account(F.col("principal_aws")).alias("other"))
@@ -228,3 +230,44 @@ def account_links(statements: DataFrame, accounts: DataFrame) -> DataFrame:
         .select(F.col("account_id").alias("a"), F.col("other").alias("b"))
     )
     return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def removable_policy_services(policy_documents: DataFrame, usage: DataFrame) -> DataFrame:
+    """Services that each identity policy can lose without taking away access still in use.
+
+    A managed policy is one policy for all principals it is attached to. ``usage`` has per
+    audited principal (account_id, entity_arn) ``is_known``, whether its report could be read,
+    and ``used``, the namespaces it uses. A policy with a principal of unknown use, or one
+    that used a service without a namespace, keeps everything.
+    """
+    policy = ["account_id", "policy_id"]
+    own_name = F.concat_ws("#", "attached_to", "policy_name")
+    documents = policy_documents.filter(
+        (F.col("policy_kind") == "identity") & F.col("attached_type").isin("Role", "User") & F.col("is_default_version")
+    ).withColumn("policy_id", F.coalesce("policy_arn", own_name))
+    attached = (
+        documents.select(*policy, F.col("attached_to").alias("entity_arn")).distinct()
+        .join(usage, ["account_id", "entity_arn"], "left")
+    )
+    keeps_all = ~F.coalesce("is_known", F.lit(False)) | F.coalesce(
+        F.array_contains("used", config.UNKNOWN_SERVICE_NAMESPACE), F.lit(False)
+    )
+    open_to_change = attached.groupBy(*policy).agg(
+        F.count(F.lit(1)).cast("bigint").alias("principals"), F.max(keeps_all).alias("keeps_all")
+    ).filter(~F.col("keeps_all"))
+    in_use = attached.select(*policy, F.explode("used").alias("service_namespace")).distinct()
+    # Statements carry the policy's id in place of its name.
+    allowed = identity_allow(
+        policy_statements(parse_documents(documents.withColumn("policy_name", F.col("policy_id")), distinct=False))
+    ).select("account_id", F.col("policy_name").alias("policy_id"), F.explode("actions").alias("action"))
+    services = (
+        allowed.withColumn("service_namespace", namespace_of_action(F.col("action")))
+        .filter(F.col("service_namespace") != "*")
+        .groupBy(*policy, "service_namespace")
+        .agg(F.array_sort(F.collect_set("action")).alias("actions"))
+    )
+    return (
+        services.join(in_use, [*policy, "service_namespace"], "left_anti")
+        .join(open_to_change, policy)
+        .select(*policy, "service_namespace", "principals", "actions")
+    )

@@ -280,3 +280,37 @@ SELECT a.account_id, lo AS first_event_time, hi AS last_event_time, coalesce(tot
                 - coalesce(threshold_days, 90) * 86400000000, false) AS covers_threshold
 FROM accounts a LEFT JOIN extent USING (account_id) LEFT JOIN gaps USING (account_id)
 """
+
+REMOVABLE_POLICY_SERVICES_SQL = _with_prefix(AUDIT_BASE_SQL, POLICY_BASE_SQL, r"""
+WITH
+attached AS (
+    SELECT DISTINCT account_id, coalesce(policy_arn, attached_to || '#' || policy_name) AS policy_id,
+           attached_to, policy_name, version_id
+    FROM policy_documents
+    WHERE policy_kind = 'identity' AND attached_type IN ('Role', 'User') AND is_default_version
+),
+policy_actions AS (
+    SELECT DISTINCT a.account_id, a.policy_id, unnest(s.actions) AS action
+    FROM attached a JOIN statements s
+      ON s.account_id = a.account_id AND s.attached_to = a.attached_to AND s.policy_name = a.policy_name
+     AND s.version_id IS NOT DISTINCT FROM a.version_id
+    WHERE s.policy_kind = 'identity' AND s.attached_type IN ('Role', 'User') AND s.is_default_version
+      AND s.effect = 'Allow'
+),
+policy_services AS (
+    SELECT account_id, policy_id, lower(split_part(action, ':', 1)) AS service_namespace, list_sort(list(action)) AS actions
+    FROM policy_actions GROUP BY ALL
+)
+""") + r"""
+SELECT p.account_id, p.policy_id, p.service_namespace, p.actions,
+       (SELECT count(DISTINCT a.attached_to) FROM attached a
+        WHERE a.account_id = p.account_id AND a.policy_id = p.policy_id)::BIGINT AS principals
+FROM policy_services p
+WHERE p.service_namespace <> '*' AND NOT EXISTS (
+    SELECT 1 FROM attached a
+    LEFT JOIN with_errors w ON w.account_id = a.account_id AND w.entity_arn = a.attached_to
+    LEFT JOIN classified c ON c.account_id = a.account_id AND c.entity_arn = a.attached_to AND c.status = 'USED'
+    WHERE a.account_id = p.account_id AND a.policy_id = p.policy_id
+      AND (w.entity_arn IS NULL OR w.error IS NOT NULL OR c.service_namespace IN (p.service_namespace, 'unknown'))
+)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantscope import config
 from grantscope.operators import config_history as H
+from grantscope.plans import activity
 from grantscope.sources.tables import Tables
 
 SNAPSHOT_TEST_TIME = datetime(2024, 2, 15, tzinfo=timezone.utc)
@@ -33,3 +34,13 @@ def config_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def config_diff(spark: SparkSession, root: str, t1: datetime = DIFF_FROM, t2: datetime = DIFF_TO) -> DataFrame:
     """Resources added, removed or modified between t1 and t2."""
     return H.config_diff(Tables(spark, root).config_history, t1, t2)
+
+
+def denied_after_change(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded changes to roles and users that were followed by denied calls: access broken by mistake."""
+    columns = ["principal_arn", "service_namespace", "event_name", "event_time", "error_code"]
+    return H.denied_after_change(
+        Tables(spark, root).config_history,
+        activity.events(spark, root, columns=columns),
+        activity.events(spark, root, distinct=False),
+    )

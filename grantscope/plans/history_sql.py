@@ -1,5 +1,7 @@
 """Reference SQL for the configuration-history jobs (DuckDB)."""
 
+from grantscope.plans.activity_sql import EVENTS_SQL
+
 _SNAPSHOT_AT = r"""
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY account_id, resource_type, resource_id
@@ -43,3 +45,23 @@ FROM a FULL OUTER JOIN b
 WHERE a.resource_id IS NULL OR b.resource_id IS NULL OR a.configuration IS DISTINCT FROM b.configuration
 """
 )
+
+DENIED_AFTER_CHANGE_SQL = EVENTS_SQL + r""",
+changes AS (
+    SELECT DISTINCT configuration_state_id, account_id, arn AS principal_arn, capture_time, item_status
+    FROM config_history WHERE resource_type IN ('AWS::IAM::Role', 'AWS::IAM::User')
+),
+denials AS (
+    SELECT e.*, (SELECT max({t: c.capture_time, id: c.configuration_state_id}) FROM changes c
+                 WHERE c.principal_arn = e.principal_arn AND c.capture_time <= e.event_time).id AS change_id
+    FROM events e WHERE e.error_code = 'AccessDenied'
+)
+SELECT c.configuration_state_id, c.account_id, c.principal_arn, c.capture_time, c.item_status,
+       count(*)::BIGINT AS denied_events, min(d.event_time) AS first_denied_time,
+       coalesce(list_sort(list(DISTINCT d.service_namespace || ':' || d.event_name) FILTER (WHERE EXISTS (
+           SELECT 1 FROM events s WHERE s.principal_arn = d.principal_arn AND s.service_namespace = d.service_namespace
+             AND s.event_name = d.event_name AND s.error_code IS NULL AND s.event_time < c.capture_time
+       ))), []) AS broken_actions
+FROM denials d JOIN changes c ON c.configuration_state_id = d.change_id
+GROUP BY ALL
+"""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.functions.columns import ts_lit
-from grantscope.operators import graphs
+from grantscope.operators import escalation, graphs
 from grantscope.operators import policies as X
+from grantscope.plans.audit import AuditRun
 from grantscope.session import scratch_path
 from grantscope.sources.tables import Tables
 
@@ -105,3 +106,18 @@ def cross_account_trust_components(spark: SparkSession, root: str) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("node").alias("account_id"), F.col("label").alias("component_id"), "component_size"
     )
+
+
+def admin_escalation_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Principals that can gain administrator rights by assuming roles, with the shortest chain."""
+    parsed = statements(spark, root, distinct=False)
+    return escalation.admin_escalation_paths(parsed, X.admin_equivalent_principals(parsed))
+
+
+def removable_policy_services(spark: SparkSession, root: str, as_of: datetime = config.DEFAULT_AS_OF) -> DataFrame:
+    """Services that each identity policy can lose, since none of its principals uses them."""
+    used = F.when(F.col("status") == config.USED, F.col("service_namespace"))
+    usage = AuditRun(spark, root, as_of=as_of).pairs().groupBy("account_id", "entity_arn").agg(
+        F.max(F.col("error").isNull()).alias("is_known"), F.collect_set(used).alias("used")
+    )
+    return X.removable_policy_services(Tables(spark, root).policy_documents, usage)
