@@ -22,15 +22,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    groups = similarity.near_duplicates(docs)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Rows that share an id stay or go together, repeated ones once. Rows without an id stay.
+    """
+    ids = similarity.near_duplicates(docs).groupBy("doc_id").agg(
+        F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy"), F.count("*").alias("n")
+    ).filter("is_copy or n > 1").checkpoint()
+    repeated = docs.join(ids.filter("not is_copy").select("doc_id"), "doc_id", "left_semi")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold most of a benchmark item."""
-    leaks = decontamination.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    return decontamination.without_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +45,15 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with ``copies``, how often it holds each."""
-    taken = mixture.mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken", "copies")
-    return docs.join(taken, "doc_id")
+    """The documents that the mix takes, with ``copies``, how often it holds each.
+
+    Adds size and taken, in words, and copies, in place of columns of these names. Rows that
+    share an id are taken alike.
+    """
+    added = ["size", "taken", "copies"]
+    taken = mixture.mix_sources(docs).groupBy(F.col("doc_id").alias("doc_id")).agg(*[F.max(c).alias(c) for c in added])
+    worded = docs.drop(*added).filter(F.col("text").rlike(mixture.WORD))
+    return worded.join(taken.filter("taken > 0"), worded["doc_id"].eqNullSafe(taken["doc_id"])).drop(taken["doc_id"])
 
 
 STAGES = [

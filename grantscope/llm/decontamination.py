@@ -20,6 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ BLOCK_CHARS = 8_000_000
 class Items:
     """Benchmark items back to back: words hashed, and every seed with the word it starts at."""
 
-    ids: np.ndarray
+    ids: pa.Array
     codes: np.ndarray
     first: np.ndarray
     counts: np.ndarray
@@ -49,7 +50,7 @@ def _codes(column: pa.Array) -> Iterator[tuple[ta.Slice, np.ndarray, np.ndarray]
         yield piece, ta.hash_ranges(piece, found.start, found.end, lower=True), found.counts
 
 
-def prepare(ids: np.ndarray, texts: pa.Array) -> Items:
+def prepare(ids: pa.Array, texts: pa.Array) -> Items:
     parts = [(codes, counts) for _, codes, counts in _codes(texts)]
     codes = np.concatenate([np.empty(0, np.uint64), *(x for x, _ in parts)])
     counts = np.concatenate([np.empty(0, np.int64), *(x for _, x in parts)])
@@ -130,23 +131,25 @@ def _matches(items: Items, codes: np.ndarray, counts: np.ndarray, coverage: floa
             yield t, i, covered, len(found), found[0][2]
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast[Items]]:
+    """The benchmark in bounded blocks, each sent to the tasks."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null")
+    blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
+    for block in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+        texts = rows.column("text").cast(pa.large_string()).combine_chunks()
+        yield benchmark.sparkSession.sparkContext.broadcast(prepare(rows.column("item_id").combine_chunks(), texts))
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least the share ``coverage``.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id,
-    coverage, n_tiles and longest_tile (words).
+    coverage, n_tiles and longest_tile (words). Repeated rows match one by one; ids may be null.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").filter("text is not null")
-    blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
     schema = "doc_id bigint, item_id bigint, coverage double, n_tiles int, longest_tile int"
 
-    def against(block: int) -> DataFrame:
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast(
-            prepare(rows.column("item_id").to_numpy(), rows.column("text").cast(pa.large_string()).combine_chunks())
-        )
-
+    def against(shared: Broadcast[Items]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = shared.value
             for batch in batches:
@@ -156,7 +159,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
                     yield pa.RecordBatch.from_arrays(
                         [
                             batch.column("doc_id").slice(piece.first, len(piece)).take(pa.array(text)),
-                            pa.array(items.ids[item], pa.int64()), pa.array(covered / items.counts[item]),
+                            items.ids.take(pa.array(item)), pa.array(covered / items.counts[item]),
                             pa.array(n, pa.int32()), pa.array(longest, pa.int32()),
                         ],
                         ["doc_id", "item_id", "coverage", "n_tiles", "longest_tile"],
@@ -164,4 +167,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = C
 
         return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(search, schema)
 
-    return reduce(DataFrame.unionByName, map(against, range(blocks)))
+    return reduce(DataFrame.unionByName, map(against, _blocks(benchmark)))
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """The rows of ``docs``, all columns, that match no benchmark item."""
+
+    def clean(rows: DataFrame, shared: Broadcast[Items]) -> DataFrame:
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(len(batch), bool)
+                for piece, codes, counts in _codes(batch.column("text")):
+                    for text, *_ in _matches(shared.value, codes, counts, coverage):
+                        keep[piece.first + text] = False
+                yield batch.filter(pa.array(keep))
+
+        return rows.mapInArrow(kept, docs.schema)
+
+    return reduce(clean, _blocks(benchmark), docs)

@@ -9,7 +9,7 @@
    input, not on what is left.
 
 Equal texts are searched once and known by a 64-bit hash; as copies they repeat as a whole.
-Strings never cross two documents. Null and empty texts stay empty.
+Strings never cross two documents. Null and empty texts stay empty; ids may be null or repeat.
 """
 
 from __future__ import annotations
@@ -175,8 +175,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = runs.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated, _RUN).checkpoint()
     size = repeated.agg(F.sum(F.col("count") + LENGTH)).first()[0] or 0
     by_text = repeated.groupBy("name").agg(F.collect_list(F.struct("key", "start", "count")).alias("runs"))
-    wanted = by_text.join(copies.select("name", "doc_id"), "name")
-    contents = texts.join(wanted, ["doc_id", "name"]).select("name", "text", "runs").mapInArrow(
+    wanted = by_text.join(copies.select("name", "doc_id"), "name").alias("wanted")
+    same = (F.col("wanted.name") == F.col("own.name")) & F.col("wanted.doc_id").eqNullSafe(F.col("own.doc_id"))
+    contents = texts.alias("own").join(wanted, same).select("own.name", "text", "runs").mapInArrow(
         _contents, "key bigint, name bigint, start bigint, content binary"
     )
     shard = F.pmod(F.xxhash64("key"), F.lit(max(1, -(-size // SHARD_BYTES))))
