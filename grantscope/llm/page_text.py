@@ -12,7 +12,7 @@ ignored, open elements end with the page, and below ``DEEPEST`` levels elements
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -31,14 +31,17 @@ CLOSED_BY = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "tr": ({"tr", "td", "th"}, {"table"}),
-    "td": ({"td", "th"}, {"tr", "table"}),
-    "th": ({"td", "th"}, {"tr", "table"}),
-    "tbody": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
-    "tfoot": ({"thead", "tbody", "tr", "td", "th"}, {"table"}),
+    "table": ({"p", "table"}, {"td", "th", "caption", "li"}),
     "option": ({"option"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
+SECTIONS = frozenset("thead tbody tfoot".split())
+#: A start tag of a part of a table ends all that is open inside the nearest element of its set.
+STANDS_IN = {
+    **dict.fromkeys(["td", "th"], {"tr", "table"} | SECTIONS),
+    "tr": {"table"} | SECTIONS,
+    **dict.fromkeys(["caption", "colgroup", *SECTIONS], {"table"}),
+}
 DEEPEST = 200
 _HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -60,8 +63,18 @@ class Tree(HTMLParser):
                 break
             if name in closing:
                 del self.open[i:]
+        holders = STANDS_IN.get(tag, ())
+        for i in range(len(self.open) - 1, 0, -1) if holders else ():
+            if self.open[i][0][0] in holders:
+                del self.open[i + 1 :]
+                if tag in ("td", "th") and self.open[i][0][0] != "tr":
+                    self._add("tr", True)
+                break
         given = dict(attrs)
         seen = tag not in UNSEEN and "hidden" not in given and not _HIDDEN.search(given.get("style") or "")
+        self._add(tag, seen)
+
+    def _add(self, tag: str, seen: bool) -> None:
         parent, visible = self.open[-1]
         node = (tag, [])
         if visible and seen:
@@ -106,18 +119,46 @@ class Lines:
         self.done += lines
 
 
+def _parts(children: list, tags: Collection[str]) -> Iterator[tuple[str, list]]:
+    """The children with one of the tags, and what stands between them as nodes without a tag."""
+    loose: list = []
+    for child in children:
+        if isinstance(child, str) or child[0] not in tags:
+            loose.append(child)
+            continue
+        if loose:
+            yield "", loose
+            loose = []
+        yield child
+    if loose:
+        yield "", loose
+
+
 def _table(node: tuple[str, list]) -> list[str]:
-    """One line for each row, with the cells of a column starting at the same place."""
-    rows: list[list[str]] = []
+    """One line for each row, with the cells of a column starting at the same place.
+
+    Captions and text outside the cells have lines of their own.
+    """
+    lines: list[str | list[str]] = []
     todo = [node]
     while todo:
-        tag, children = todo.pop()
-        if tag == "tr":
-            rows.append([" ".join(render(c).split()) for c in children if not isinstance(c, str) and c[0] in ("td", "th")])
+        part = todo.pop()
+        if part[0] == "tr":
+            cells = []
+            for child in _parts(part[1], ("td", "th")):
+                if child[0]:
+                    cells.append(" ".join(render(child).split()))
+                else:
+                    lines += _full_lines(child)
+            lines.append(cells)
+        elif part[0] == "table" or part[0] in SECTIONS:
+            todo += reversed([*_parts(part[1], ("tr", "caption", *SECTIONS))])
         else:
-            todo += [c for c in reversed(children) if not isinstance(c, str)]
+            lines += _full_lines(part)
+    rows = [x for x in lines if isinstance(x, list)]
     widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    return ["  ".join(cell.ljust(w) for cell, w in zip(r, widths, strict=False)).rstrip() for r in rows if any(r)]
+    laid = [x if isinstance(x, str) else "  ".join(c.ljust(w) for c, w in zip(x, widths, strict=False)).rstrip() for x in lines]
+    return [x for x in laid if x]
 
 
 def _write(node: tuple[str, list], out: Lines) -> None:
@@ -133,14 +174,11 @@ def _write(node: tuple[str, list], out: Lines) -> None:
         out.put("".join(c if isinstance(c, str) else render(c) for c in children).strip("\n").split("\n"))
     elif tag in ("ul", "ol"):
         number = 0
-        for child in children:
-            if isinstance(child, str):
-                continue
+        for child in _parts(children, ("li",)):
             number += child[0] == "li"
             mark = ("- " if tag == "ul" else f"{number}. ") if child[0] == "li" else "  "
-            if body := render(child):
-                first, *rest = [x for x in body.split("\n") if x]
-                out.put([mark + first, *(" " * len(mark) + x for x in rest)])
+            if lines := _full_lines(child):
+                out.put([mark + lines[0], *(" " * len(mark) + x for x in lines[1:])])
     else:
         for child in children:
             if isinstance(child, str):
@@ -159,6 +197,10 @@ def render(node: tuple[str, list]) -> str:
     return "\n".join(out.done)
 
 
+def _full_lines(node: tuple[str, list]) -> list[str]:
+    return [x for x in render(node).split("\n") if x]
+
+
 def visible_text(html: str | None) -> str:
     """The visible text of one page."""
     tree = Tree()
