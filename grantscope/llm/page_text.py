@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object svg canvas datalist".split())
+#: What can stand in head; any other start tag, and text, ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 BLOCKS = frozenset(
     "address article aside blockquote body div dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main nav ol p pre section summary table ul".split()
@@ -56,6 +58,8 @@ class Tree(HTMLParser):
         self.open = [(self.root, True)]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self.open[-1][0][0] == "head":
+            self.open.pop()
         closing, until = CLOSED_BY.get(tag, ({"p"}, {"td", "th", "table", "li"}) if tag in BLOCKS else (set(), set()))
         for i in range(len(self.open) - 1, 0, -1):
             name = self.open[i][0][0]
@@ -89,6 +93,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0][0] == "head" and data.strip(" \t\n\r\f"):
+            self.open.pop()
         parent, visible = self.open[-1]
         if visible:
             parent[1].append(data)
