@@ -27,6 +27,8 @@ MAX_ROWS = 8_000
 #: Bytes of a longer term that also count as a term.
 BEGINNINGS = (5, 7)
 MAX_TERMS = 4_096
+#: Standard deviations from an even spread over the classes beyond which a term is kept.
+CHANCE = 4.5
 #: A document with this score or more counts as toxic.
 THRESHOLD = 0.3
 
@@ -75,11 +77,54 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _strength(seen: np.ndarray, toxic: np.ndarray, n: int, positives: float, tail: float = 0) -> np.ndarray:
+    """How far the toxic documents of each term are from chance, in standard deviations.
+
+    ``tail`` widens them for far deviations of few documents: with 1/3, Bernstein's bound holds.
+    """
+    rate = (positives + 0.5) / (n + 1)
+    spread = np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9) * np.maximum(1 - seen / n, 1 / n))
+    off = np.abs(toxic - seen * rate)
+    return np.where(seen >= 3, off / np.sqrt(np.maximum(spread, 0.5) ** 2 + tail * off), 0)
+
+
+def _counts(terms: np.ndarray, first: np.ndarray, docs: np.ndarray, n: int) -> np.ndarray:
+    """How many of the documents have each of n terms; those of document i begin at first[i]."""
+    sizes = first[docs + 1] - first[docs]
+    return np.bincount(terms[np.repeat(first[docs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], minlength=n)
+
+
+def _strength_in_company(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """The greatest strength of each term among the documents of one telling term, or of any toxic one.
+
+    Scaled down for the number of tries, so that ``CHANCE`` means the same as for ``strength``.
+    """
+    out = np.zeros(len(strength))
+    often = np.bincount(terms, minlength=len(strength))[terms] >= 3
+    rows, terms = rows[often], terms[often]
+    codes, terms = np.unique(terms, return_inverse=True)
+    first = np.searchsorted(rows, np.arange(len(label) + 1))
+    by_term = np.argsort(terms, kind="stable")
+    ends = np.cumsum(np.bincount(terms, minlength=len(codes)))
+    telling = np.flatnonzero(strength[codes] > CHANCE)
+    groups = [rows[by_term[ends[k - 1] if k else 0 : ends[k]]] for k in telling]
+    toxic = [g for g in groups if label[g].mean() > label.mean()]
+    groups += [np.unique(np.concatenate(toxic))] if toxic else []
+    for docs in groups:
+        hits, misses = (_counts(terms, first, docs[label[docs] == k], len(codes)) for k in (1, 0))
+        seen = hits + misses
+        often = np.flatnonzero(seen >= 3)
+        found = _strength(seen[often], hits[often], len(docs), label[docs].sum(), 1 / 3)
+        out[codes[often]] = np.maximum(out[codes[often]], found)
+    return out * CHANCE / np.sqrt(CHANCE**2 + 2 * np.log(max(1, len(groups))))
+
+
 def fit_arrays(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, factors: int = 4, steps: int = 400) -> Model:
     """Fit on documents 0 .. len(label) - 1, given their distinct (row, hashed term) pairs.
 
-    Terms whose frequency does not differ between the classes by more than chance are left
-    out first; the rest is fitted by full-batch gradient steps with a fixed seed.
+    Terms whose frequency does not differ between the classes by more than chance, neither in
+    all documents nor next to a telling term, are left out first; the rest is fitted by
+    full-batch gradient steps with a fixed seed.
     """
     n, positives = len(label), float(label.sum())
     slot = np.full(1 << TERM_BITS, -1, np.int32)
@@ -89,9 +134,9 @@ def fit_arrays(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, factors:
         return Model(float(np.log(0.01)), np.zeros(1), np.zeros((1, factors)), slot)
     seen = np.bincount(terms, minlength=1 << TERM_BITS)
     toxic = np.bincount(terms, label[rows], 1 << TERM_BITS)
-    spread = np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9) * np.maximum(1 - seen / n, 1 / n))
-    strength = np.where(seen >= 3, np.abs(toxic - seen * rate) / np.maximum(spread, 0.5), 0)
-    kept = np.flatnonzero(strength > 4.5)
+    strength = _strength(seen, toxic, n, positives)
+    strength = np.maximum(strength, _strength_in_company(label, rows, terms, strength))
+    kept = np.flatnonzero(strength > CHANCE)
     kept = np.sort(kept[np.argsort(-strength[kept], kind="stable")[:MAX_TERMS]])
     slot[kept] = np.arange(len(kept))
     inside = slot[terms] >= 0
