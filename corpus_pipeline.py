@@ -24,13 +24,22 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates.
 
-    Rows that share an id stay or go together, repeated ones once. Rows without an id stay.
+    Documents are told apart by id and text, so different texts can share an id. Repeated
+    rows stay once, rows without an id all.
     """
-    ids = similarity.near_duplicates(docs).groupBy("doc_id").agg(
-        F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy"), F.count("*").alias("n")
-    ).filter("is_copy or n > 1").checkpoint()
-    repeated = docs.join(ids.filter("not is_copy").select("doc_id"), "doc_id", "left_semi")
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    key = F.xxhash64(docs["doc_id"], docs["text"])
+    named = docs.filter(docs["doc_id"].isNotNull())
+    ids = named.select(key.alias("key"), F.col("doc_id").alias("id")).groupBy("key", "id").agg(F.count("*").alias("n"))
+    groups = similarity.near_duplicates(named.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    found = groups.distinct().join(ids, "key").checkpoint()
+    first = found.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    copies = found.join(first, "key", "left_anti").select("key", "id")
+    repeated = found.filter("n > 1").join(first, "key", "left_semi").select("key", "id")
+
+    def rows(listed: DataFrame, how: str) -> DataFrame:
+        return docs.join(listed, (key == listed["key"]) & (docs["doc_id"] == listed["id"]), how)
+
+    return rows(copies.unionByName(repeated), "left_anti").unionByName(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,3 +75,11 @@ def test_stages(spark, docs, folder, name, stage):
     else:
         assert ids == expected.get(name, every)
     assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_unique_texts_stay_when_a_copy_shares_their_id(spark):
+    # Made-up sources that each count from 0.
+    copied, unique, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("copied", "unique", "other"))
+    rows = [(0, copied), (1, other), (1, copied), (2, copied), (2, unique), (2, unique)]
+    kept = corpus_pipeline.remove_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, copied), (1, other), (2, unique)]
