@@ -2,7 +2,8 @@
 
 Fixed rules find e-mail and network addresses, card and phone numbers. These are the seeds.
 The words before and after a seed are patterns; every other word that looks like an
-identifier (an ``@`` or four digits) is an instance that may share them. Spark scores the
+identifier (an ``@`` or four digits) is an instance that may share them; neighbouring groups
+of digits are one instance. Spark scores the
 graph of patterns and instances in turns: a pattern is as reliable as the instances it
 surrounds, an instance as likely as its reliable patterns make it. Instances that end up
 above ``CONFIDENT`` are added wherever they occur.
@@ -38,6 +39,8 @@ _CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(rb"[^0-9]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: A group of digits as in written numbers, perhaps with the end of a sentence.
+_GROUP = re.compile(rb"\(?[0-9][0-9()./-]*[.,;:!?]*")
 
 
 def _emails(text: bytes) -> Iterator[tuple[int, int]]:
@@ -80,12 +83,20 @@ def _clues(text: bytes, fixed: list[spans.Span]) -> list[dict]:
     found = [(s, e, True) for _, s, e, *_ in fixed]
     covered = sorted((s, e) for _, s, e, *_ in fixed)
     k = 0
+    words: list[tuple[int, int]] = []
+    goes_on = -1
     for m in _WORD.finditer(text):
-        while k < len(covered) and covered[k][1] <= m.start():
+        start, end = m.span()
+        while k < len(covered) and covered[k][1] <= start:
             k += 1
-        free = k == len(covered) or covered[k][0] >= m.end()
-        if free and (b"@" in m[0] or len(_NOT_DIGIT.sub(b"", m[0])) >= 4):
-            found.append((*m.span(), False))
+        if k < len(covered) and covered[k][0] < end:
+            continue
+        group = text[start] in b"(0123456789" and _GROUP.fullmatch(text, start, end)
+        if group and goes_on == start and text[start - 1] == 0x20:
+            start = words.pop()[0]
+        words.append((start, end))
+        goes_on = end + 1 if group and text[end - 1] in b")0123456789" else -1
+    found += [(s, e, False) for s, e in words if text.find(b"@", s, e) >= 0 or len(_NOT_DIGIT.sub(b"", text[s:e])) >= 4]
     out = []
     for (start, end, seed), (_, a, b, *_) in zip(
         found, spans.in_code_points(text, [("", s, e, seed, 0.0) for s, e, seed in found]), strict=True
