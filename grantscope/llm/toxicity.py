@@ -5,14 +5,15 @@ that an insult next to a group mention can weigh more than the two alone. Terms
 letters, A-Z lower-cased, and the beginnings of longer runs, which inflected forms share;
 all are hashed, and a document counts each of its terms once.
 
-The model is fitted in the driver on a bounded sample of labelled documents
-(``max_rows``); only their hashed terms travel there. Scoring runs inside Spark tasks over
-every whole text. Null and empty texts get the score of a document without known terms.
+The model is fitted in one Spark task on a bounded sample of labelled documents: at most
+``max_rows`` of them, and as many of these as have ``SAMPLE_TERMS`` terms in all. Only the
+finished model reaches the driver. Scoring runs inside Spark tasks over every whole text.
+Null and empty texts get the score of a document without known terms.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,24 +27,35 @@ TERM_BITS = 20
 MAX_ROWS = 8_000
 #: Bytes of a longer term that also count as a term.
 BEGINNINGS = (5, 7)
-MAX_TERMS = 4_096
-#: Standard deviations from an even spread over the classes beyond which a term is kept.
+#: Terms of all documents that a model is fitted on; 8,000 of 3 kB have about 4.5 million.
+SAMPLE_TERMS = 16_000_000
+#: Standard deviations from chance beyond which a term, or a pair of terms, tells toxic documents.
 CHANCE = 4.5
+#: Pairs are searched among the terms that so many toxic documents have.
+PAIR_DOCS = 16
+#: Terms whose pairs are counted at once.
+PAIR_BLOCK = 512
 #: A document with this score or more counts as toxic.
 THRESHOLD = 0.3
 
 
 @dataclass
 class Model:
-    """bias, one weight and one factor vector per kept term; slot maps a hashed term to its row or -1."""
+    """bias, and the hash, weight and factor vector of each kept term; hashes ascend."""
 
     bias: float
+    terms: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
-    slot: np.ndarray
+
+    def slots(self) -> np.ndarray:
+        """The place of each hashed term among the kept ones, or -1."""
+        slot = np.full(1 << TERM_BITS, -1, np.int32)
+        slot[self.terms] = np.arange(len(self.terms))
+        return slot
 
     def margins(self, rows: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
-        """The log-odds of n documents, given their (row, kept term) pairs."""
+        """The log-odds of n documents, given their (row, place of a kept term) pairs."""
         out = np.full(n, self.bias) + np.bincount(rows, self.weights[terms], n)
         for f in self.factors.T:
             v = f[terms]
@@ -73,77 +85,88 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(ends, pa.int32()), pa.array((pairs & ((1 << TERM_BITS) - 1)).astype(np.int32))
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(piece.first, len(piece)), terms], ["label", "terms"]
+                [*(batch.column(c).slice(piece.first, len(piece)) for c in ("order", "label")), terms], ["order", "label", "terms"]
             )
 
 
-def _strength(seen: np.ndarray, toxic: np.ndarray, n: int, positives: float, tail: float = 0) -> np.ndarray:
-    """How far the toxic documents of each term are from chance, in standard deviations.
-
-    ``tail`` widens them for far deviations of few documents: with 1/3, Bernstein's bound holds.
-    """
+def _telling(seen: np.ndarray, toxic: np.ndarray, n: int, positives: float) -> np.ndarray:
+    """Marks terms with more or fewer toxic documents than chance explains."""
     rate = (positives + 0.5) / (n + 1)
     spread = np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9) * np.maximum(1 - seen / n, 1 / n))
-    off = np.abs(toxic - seen * rate)
-    return np.where(seen >= 3, off / np.sqrt(np.maximum(spread, 0.5) ** 2 + tail * off), 0)
+    return (seen >= 3) & (np.abs(toxic - seen * rate) > CHANCE * np.maximum(spread, 0.5))
 
 
-def _counts(terms: np.ndarray, first: np.ndarray, docs: np.ndarray, n: int) -> np.ndarray:
-    """How many of the documents have each of n terms; those of document i begin at first[i]."""
-    sizes = first[docs + 1] - first[docs]
-    return np.bincount(terms[np.repeat(first[docs] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())], minlength=n)
+def _telling_in_pairs(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Marks terms that tell together with another: neither their own rates nor both explain the pair's.
 
-
-def _strength_in_company(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    """The greatest strength of each term among the documents of one telling term, or of any toxic one.
-
-    Scaled down for the number of tries, so that ``CHANCE`` means the same as for ``strength``.
+    ``terms`` ascends and numbers the terms from 0; ``rates`` has the toxic share of each.
     """
-    out = np.zeros(len(strength))
-    often = np.bincount(terms, minlength=len(strength))[terms] >= 3
-    rows, terms = rows[often], terms[often]
-    codes, terms = np.unique(terms, return_inverse=True)
-    first = np.searchsorted(rows, np.arange(len(label) + 1))
-    by_term = np.argsort(terms, kind="stable")
-    ends = np.cumsum(np.bincount(terms, minlength=len(codes)))
-    telling = np.flatnonzero(strength[codes] > CHANCE)
-    groups = [rows[by_term[ends[k - 1] if k else 0 : ends[k]]] for k in telling]
-    toxic = [g for g in groups if label[g].mean() > label.mean()]
-    groups += [np.unique(np.concatenate(toxic))] if toxic else []
-    for docs in groups:
-        hits, misses = (_counts(terms, first, docs[label[docs] == k], len(codes)) for k in (1, 0))
-        seen = hits + misses
-        often = np.flatnonzero(seen >= 3)
-        found = _strength(seen[often], hits[often], len(docs), label[docs].sum(), 1 / 3)
-        out[codes[often]] = np.maximum(out[codes[often]], found)
-    return out * CHANCE / np.sqrt(CHANCE**2 + 2 * np.log(max(1, len(groups))))
+    place = np.argsort(np.argsort(-label, kind="stable"), kind="stable").astype(np.int32)
+    n, toxic, odds = len(label), int(label.sum()), rates / (1 - rates)
+    ends = np.searchsorted(terms, np.arange(0, len(rates) + PAIR_BLOCK, PAIR_BLOCK))
+    limit = CHANCE**2 + 2 * np.log(max(1, len(rates) ** 2 / 2))
+    out = np.zeros(len(rates), bool)
+
+    def dense(k: int) -> np.ndarray:
+        cells = np.zeros((n, min(PAIR_BLOCK, len(rates) - k * PAIR_BLOCK)), np.float32)
+        at = slice(ends[k], ends[k + 1])
+        cells[place[rows[at]], terms[at] - k * PAIR_BLOCK] = 1
+        return cells
+
+    for i in range(len(ends) - 1):
+        one = dense(i)
+        for j in range(i, len(ends) - 1):
+            other = dense(j) if j > i else one
+            hits = one[:toxic].T @ other[:toxic]
+            seen = hits + one[toxic:].T @ other[toxic:]
+            a, b = (slice(k * PAIR_BLOCK, (k + 1) * PAIR_BLOCK) for k in (i, j))
+            both = odds[a, None] * odds[b] * (n - toxic) / toxic
+            alone = np.stack([np.broadcast_to(x, both.shape) for x in (rates[a, None], rates[b], both / (1 + both))])
+            for rate, sign in ((alone.max(0), 1), (alone.min(0), -1)):
+                off = np.maximum(sign * (hits - seen * rate), 0)
+                # Bernstein's bound: far deviations of few documents are likelier than a normal spread says.
+                found = off**2 > limit * (seen * rate * (1 - rate) + off / 3)
+                out[a] |= found.any(1)
+                out[b] |= found.any(0)
+    return out
+
+
+def _kept_terms(label: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Hashes of the terms that tell, alone or in pairs."""
+    n, positives = len(label), float(label.sum())
+    seen = np.bincount(terms, minlength=1 << TERM_BITS)
+    toxic = np.bincount(terms[label[rows] > 0], minlength=1 << TERM_BITS)
+    alone = _telling(seen, toxic, n, positives)
+    common = np.flatnonzero((toxic >= PAIR_DOCS) & (seen < n))
+    slot = np.full(1 << TERM_BITS, -1, np.int32)
+    slot[common] = np.arange(len(common))
+    # One more term stands for any that tells toxic documents, as each may be rare by itself.
+    marked = np.unique(rows[(alone & (toxic * n > seen * positives))[terms]])
+    inside = slot[terms] >= 0
+    rows, terms = np.append(rows[inside], marked), np.append(slot[terms[inside]], np.full(len(marked), len(common), np.int32))
+    order = np.argsort(terms, kind="stable")
+    share = positives / n
+    rates = (np.append(toxic[common], label[marked].sum()) + share) / (np.append(seen[common], len(marked)) + 1)
+    alone[common[_telling_in_pairs(label, rows[order], terms[order], rates)[:-1]]] = True
+    return np.flatnonzero(alone)
 
 
 def fit_arrays(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, factors: int = 4, steps: int = 400) -> Model:
     """Fit on documents 0 .. len(label) - 1, given their distinct (row, hashed term) pairs.
 
-    Terms whose frequency does not differ between the classes by more than chance, neither in
-    all documents nor next to a telling term, are left out first; the rest is fitted by
-    full-batch gradient steps with a fixed seed.
+    Terms that tell toxic documents no better than chance, neither alone nor in a pair, are
+    left out first; the rest is fitted by full-batch gradient steps with a fixed seed.
     """
     n, positives = len(label), float(label.sum())
-    slot = np.full(1 << TERM_BITS, -1, np.int32)
-    rate = (positives + 0.5) / (n + 1)
-    bias = float(np.log(rate / (1 - rate)))
-    if not n:
-        return Model(float(np.log(0.01)), np.zeros(1), np.zeros((1, factors)), slot)
-    seen = np.bincount(terms, minlength=1 << TERM_BITS)
-    toxic = np.bincount(terms, label[rows], 1 << TERM_BITS)
-    strength = _strength(seen, toxic, n, positives)
-    strength = np.maximum(strength, _strength_in_company(label, rows, terms, strength))
-    kept = np.flatnonzero(strength > CHANCE)
-    kept = np.sort(kept[np.argsort(-strength[kept], kind="stable")[:MAX_TERMS]])
-    slot[kept] = np.arange(len(kept))
-    inside = slot[terms] >= 0
-    rows, terms = rows[inside], slot[terms[inside]]
-    model = Model(bias, np.zeros(max(1, len(kept))), np.random.default_rng(7).normal(0, 0.05, (max(1, len(kept)), factors)), slot)
+    rate = (positives + 0.5) / (n + 1) if n else 0.01
+    kept = _kept_terms(label, rows, terms) if 0 < positives < n else np.empty(0, np.int64)
+    m = len(kept)
+    model = Model(float(np.log(rate / (1 - rate))), kept, np.zeros(m), np.random.default_rng(7).normal(0, 0.05, (m, factors)))
+    if not m:
+        return model
+    places = model.slots()[terms]
+    rows, terms = rows[places >= 0], places[places >= 0]
     state = [np.full(1, 1e-8), np.full_like(model.weights, 1e-8), np.full_like(model.factors, 1e-8)]
-    m = len(model.weights)
     for _ in range(steps):
         error = 1 / (1 + np.exp(-model.margins(rows, terms, n))) - label
         g_bias = error.sum() / n
@@ -161,60 +184,85 @@ def fit_arrays(label: np.ndarray, rows: np.ndarray, terms: np.ndarray, factors:
     return model
 
 
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the model of the documents in all batches, up to ``SAMPLE_TERMS`` terms."""
+    labels, sizes, terms, room = [np.empty(0)], [np.empty(0, np.int64)], [np.empty(0, np.int32)], SAMPLE_TERMS
+    for batch in batches:
+        lists = batch.column("terms")
+        size = np.diff(lists.offsets.to_numpy())
+        fits = int(np.searchsorted(np.cumsum(size), room, "right"))
+        room = room - int(size[:fits].sum()) if fits == len(size) else 0
+        labels.append(batch.column("label").to_numpy()[:fits])
+        sizes.append(size[:fits])
+        terms.append(lists.flatten().to_numpy()[: size[:fits].sum()])
+    label, size = np.concatenate(labels), np.concatenate(sizes)
+    model = fit_arrays(label, np.repeat(np.arange(len(label), dtype=np.int32), size), np.concatenate(terms))
+    row = {"bias": model.bias, "terms": model.terms, "weights": model.weights, "factors": model.factors.ravel()}
+    yield pa.RecordBatch.from_pylist([row], _MODEL_TYPE)
+
+
+_MODEL_TYPE = pa.schema(
+    [("bias", pa.float64()), ("terms", pa.list_(pa.int64())), ("weights", pa.list_(pa.float64())), ("factors", pa.list_(pa.float64()))]
+)
+_MODEL = "bias double, terms array<bigint>, weights array<double>, factors array<double>"
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
     """Fit on ``docs`` (doc_id, text) marked by ``labels`` (doc_id, toxic 0/1).
 
     At most ``max_rows`` labelled documents take part, chosen by a hash of their id. Rows
     with a null id or label are left out.
     """
+    order = F.xxhash64("doc_id")
     chosen = (
-        labels.select("doc_id", F.col("toxic").cast("double").alias("label"))
+        labels.select("doc_id", F.col("toxic").cast("double").alias("label"), order.alias("order"))
         .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy("order", "doc_id")
         .limit(max_rows)
     )
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text")
-    got = marked.mapInArrow(_term_lists, "label double, terms array<int>").toArrow()
-    terms = got.column("terms").combine_chunks()
-    terms = terms if isinstance(terms, pa.ListArray) else pa.concat_arrays(terms.chunks)
-    lengths = np.diff(terms.offsets.to_numpy())
-    return fit_arrays(
-        got.column("label").to_numpy(),
-        np.repeat(np.arange(len(terms)), lengths),
-        terms.flatten().to_numpy().astype(np.int64),
-    )
-
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id").select("order", "label", "text")
+    listed = marked.mapInArrow(_term_lists, "order bigint, label double, terms array<int>")
+    model = listed.repartition(1).sortWithinPartitions("order", "terms").mapInArrow(_fit_sample, _MODEL).first()
+    if not model or not model.terms:
+        return Model(model.bias if model else float(np.log(0.01)), np.empty(0, np.int64), np.empty(0), np.empty((0, 1)))
+    terms, weights, factors = (np.array(model[k]) for k in ("terms", "weights", "factors"))
+    return Model(model.bias, terms, weights, factors.reshape(len(terms), -1))
+
+
+def _scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
+    """A function that scores texts; each task makes its own."""
+    slots, n = model.slots(), max(1, len(model.terms))
+
+    def scores(texts: pa.Array) -> np.ndarray:
+        parts = [np.empty(0)]
+        for piece in ta.slices(texts):
+            text, term = _terms(piece)
+            slot = slots[term]
+            pairs = np.unique(text[slot >= 0] * n + slot[slot >= 0])
+            margins = model.margins(pairs // n, pairs % n, len(piece))
+            parts.append(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
+        return np.concatenate(parts)
 
-def _scores(model: Model, texts: pa.Array) -> np.ndarray:
-    parts = [np.empty(0)]
-    for piece in ta.slices(texts):
-        text, term = _terms(piece)
-        slot = model.slot[term]
-        known = slot >= 0
-        pairs = np.unique(text[known] * len(model.weights) + slot[known])
-        margins = model.margins(pairs // len(model.weights), pairs % len(model.weights), len(piece))
-        parts.append(1 / (1 + np.exp(-np.clip(margins, -30, 30))))
-    return np.concatenate(parts)
+    return scores
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1) of every row of ``docs``, repeated rows included."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(model)
         for batch in batches:
-            scores = pa.array(_scores(shared.value, batch.column("text")))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scored, "doc_id bigint, score double")
 
 
 def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs``, all columns, that score below ``threshold``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _scorer(model)
         for batch in batches:
-            yield batch.filter(pa.array(_scores(shared.value, batch.column("text")) < threshold))
+            yield batch.filter(pa.array(scores(batch.column("text")) < threshold))
 
     return docs.mapInArrow(kept, docs.schema)
