@@ -6,10 +6,14 @@ Every query covers its whole table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import decontamination, mixture, page_text, personal_data, quality, repeats, secrets, similarity, spans, toxicity, url_filter
+from grantscope.llm import byte_bpe, decontamination, mixture, page_text, personal_data, quality, repeats, secrets, similarity, spans, toxicity, url_filter, vector_codes
+from grantscope.session import checkpoint_root
 
 
 def _read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -86,3 +90,31 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_text(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how much of its text repeats elsewhere, and a digest of what is left."""
     return repeats.remove_repeats(_read(spark, root, "documents"))
+
+
+def token_digests(spark: SparkSession, root: str, vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
+    """Per document, digests of its token ids and of the text decoded from them.
+
+    ``vocabulary`` is a file in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    known = byte_bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], vocabulary))
+    tokens = byte_bpe.decode(byte_bpe.encode(_read(spark, root, "documents"), known), known)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector, its code and how far off it is, with the total of its label."""
+    vectors = _read(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    checkpoint_root(spark)
+    codes = vector_codes.encode(vectors, codebooks).checkpoint()
+    labels = codes.groupBy(F.col("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(labels, codes["label"].eqNullSafe(labels["group"])).select(
+        "vec_id", F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )
