@@ -3,9 +3,9 @@
 A text is first cut by the vocabulary's split pattern. Within a piece, the two neighbours
 whose joined bytes have the least rank merge first, the leftmost of equals, until no joined
 neighbours are in the vocabulary. Positions wait in one bucket per rank, and a bitmap of
-several levels finds the least rank in use with find-first-set. An entry whose neighbours
+two levels finds the least rank in use with find-first-set. An entry whose neighbours
 have merged meanwhile is stale and skipped, so a piece of a million bytes takes time in
-proportion to its length. Tasks remember the ids of short pieces, which recur.
+proportion to its length. Workers remember the ids of short pieces, which recur.
 
 Null and empty texts have no ids; texts are read whole. A vocabulary file has one token a
 line, base64 and rank, and must hold all single bytes. Special tokens are ordinary text.
@@ -28,91 +28,80 @@ from grantscope.llm import text_arrays as ta
 
 #: Contractions, letters, digits, other characters (each with a space before), and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces that a task remembers, and the longest it does.
-REMEMBERED = 1 << 18
+#: Pieces that a worker remembers, and the longest of them.
+REMEMBERED = 1 << 19
 SHORT = 32
 #: Texts above so many characters are split piece by piece, not into one list.
 LONG_TEXT = 1 << 22
 
 
-class RankQueue:
-    """Positions in one bucket per rank. Each bit of a level says whether 64 below it are in use."""
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, array] = {}
-        self.low: dict[int, int] = {}
-        self.high = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
-            return
-        self.buckets[rank] = array("i", (position,))
-        word = rank >> 6
-        self.low[word] = self.low.get(word, 0) | 1 << (rank & 63)
-        self.high |= 1 << word
-
-    def least(self) -> int:
-        """The least rank in use, or -1."""
-        if not self.high:
-            return -1
-        word = (self.high & -self.high).bit_length() - 1
-        bits = self.low[word]
-        return word << 6 | (bits & -bits).bit_length() - 1
-
-    def take(self, rank: int) -> array:
-        """Empties a bucket and returns its positions in order."""
-        bucket = self.buckets.pop(rank)
-        word = rank >> 6
-        self.low[word] ^= 1 << (rank & 63)
-        if not self.low[word]:
-            self.high ^= 1 << word
-        if len(bucket) > 1:
-            np.frombuffer(bucket, np.intc).sort()
-        return bucket
-
-
 def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece."""
-    n = len(piece)
-    after, before = array("i", range(1, n + 2)), array("i", range(-1, n))
-    wanted = array("i", (-1,)) * n
-    queue = RankQueue()
-    for i in range(n - 1):
-        rank = ranks.get(piece[i : i + 2])
-        if rank is not None:
-            wanted[i] = rank
-            queue.push(rank, i)
-    while (rank := queue.least()) >= 0:
-        bucket = queue.take(rank)
-        for k, i in enumerate(bucket):
-            if wanted[i] != rank:
+    """The ids of one piece.
+
+    Positions wait in ``buckets`` by the rank that joining them with their right neighbour
+    has. Each bit of a group is one rank with a bucket, each bit of ``used`` a group with bits.
+    """
+    n, get = len(piece), ranks.get
+    ids = [ranks[piece[i : i + 1]] for i in range(n)]
+    after, before, wanted, empty = range(1, n + 2), range(-1, n), [-1] * n, []
+    if n < 256:
+        after, before = list(after), list(before)
+    else:  # compact arrays, as a piece can have millions of bytes
+        ids, after, before, wanted, empty = (array("i", x) for x in (ids, after, before, wanted, empty))
+    buckets: dict[int, list[int] | array] = {}
+    groups: dict[int, int] = {}
+    unsorted: set[int] = set()
+    used = 0
+    changed = range(n - 2, -1, -1)
+    while True:
+        for i in changed:
+            rank = get(piece[i : after[after[i]]])
+            if rank is None:
+                wanted[i] = -1
                 continue
-            gone = after[i]
-            wanted[gone] = -1
-            end = after[i] = after[gone]
-            before[end] = i
-            lower = False
-            for left in (before[i], i):
-                right = after[left] if left >= 0 else n
-                if right < n:
-                    found = ranks.get(piece[left : after[right]], -1)
-                    wanted[left] = found
-                    if found >= 0:
-                        queue.push(found, left)
-                        lower |= found < rank
-                elif left >= 0:
-                    wanted[left] = -1
-            if lower:
-                for rest in bucket[k + 1 :]:
-                    queue.push(rank, rest)
-                break
-    ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
+            wanted[i] = rank
+            bucket = buckets.get(rank)
+            if bucket is None:
+                bucket = buckets[rank] = empty[:]
+                groups[rank >> 8] = groups.get(rank >> 8, 0) | 1 << (rank & 255)
+                used |= 1 << (rank >> 8)
+            elif bucket[-1] < i:
+                unsorted.add(rank)
+            bucket.append(i)
+        i = -1
+        while used and i < 0:
+            group = (used & -used).bit_length() - 1
+            bits = groups[group]
+            rank = group << 8 | (bits & -bits).bit_length() - 1
+            bucket = buckets[rank]
+            if unsorted and rank in unsorted:
+                unsorted.discard(rank)
+                bucket = buckets[rank] = _descending(bucket)
+            while bucket and i < 0:
+                i = bucket.pop()
+                if wanted[i] != rank:  # merged meanwhile
+                    i = -1
+            if not bucket:
+                del buckets[rank]
+                groups[group] = bits = bits & (bits - 1)
+                if not bits:
+                    used &= used - 1
+        if i < 0:
+            break
+        gone = after[i]
+        end = after[i] = after[gone]
+        before[end] = i
+        ids[i], ids[gone] = rank, -1
+        wanted[gone] = wanted[i] = -1
+        changed = [k for k in (i if end < n else -1, before[i]) if k >= 0]
+    return [k for k in ids if k >= 0]
+
+
+def _descending(bucket: list[int] | array) -> list[int] | array:
+    """The positions from last to first, so that pop() returns the leftmost."""
+    if isinstance(bucket, list):
+        return sorted(bucket, reverse=True)
+    return array("i", np.sort(np.frombuffer(bucket, np.intc))[::-1].tobytes())
 
 
 class _Memory(dict):
@@ -133,6 +122,10 @@ class _Memory(dict):
         return ids
 
 
+#: What this worker process remembers of each vocabulary; later tasks go on with it.
+_memories: dict[bytes, _Memory] = {}
+
+
 class Vocabulary:
     """Tokens by rank, read from a file that the Spark driver sees; tasks get a copy."""
 
@@ -144,11 +137,18 @@ class Vocabulary:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.lines.splitlines())}
 
 
+    def memory(self) -> _Memory:
+        if self.lines not in _memories:
+            _memories.clear()
+            _memories[self.lines] = _Memory(self.ranks())
+        return _memories[self.lines]
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """doc_id and ids of every row of ``docs`` (doc_id, text)."""
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = _Memory(vocabulary.ranks()), regex.compile(vocabulary.split)
+        known, split = vocabulary.memory(), regex.compile(vocabulary.split)
         for batch in batches:
             for piece in ta.slices(batch.column("text")):
                 ids, ends = array("i"), [0]
