@@ -76,6 +76,37 @@ def last_accessed_from_activity(grants: DataFrame, last_use: DataFrame) -> DataF
     )
 
 
+def removal_backtest(accessed: DataFrame, calls: DataFrame, cut_off: datetime, thresholds: tuple[int, ...]) -> DataFrame:
+    """What removing unused grants at ``cut_off`` would have broken, by account and threshold.
+
+    ``accessed`` has each grant's last use up to then, ``calls`` the number of later successful
+    calls by (principal_arn, service_namespace). A call breaks when every grant that covers it
+    is removed, so the one used last decides.
+    """
+    accessed = accessed.select("account_id", "entity_arn", "service_namespace", "last_authenticated")
+    days = F.explode(F.array(*(F.lit(t).cast("bigint") for t in thresholds))).alias("threshold_days")
+    start = F.lit(to_micros(cut_off)) - F.col("threshold_days") * F.lit(MICROS_PER_DAY)
+    removed = F.coalesce(micros(F.col("last_authenticated")) < start, F.lit(True))
+    account = ["account_id", "threshold_days"]
+    grants = accessed.select("account_id", "last_authenticated", days).groupBy(*account).agg(
+        F.count(F.lit(1)).cast("bigint").alias("grants"), count_where(removed).alias("removed_grants")
+    )
+    used = calls.select(F.col("principal_arn").alias("entity_arn"), F.col("service_namespace").alias("called"), "event_count")
+    star = F.col("service_namespace") == "*"
+    exact = accessed.filter(~star).withColumn("called", F.col("service_namespace")).join(used, ["entity_arn", "called"])
+    covered = exact.unionByName(accessed.filter(star).join(used, "entity_arn")).groupBy("account_id", "entity_arn", "called").agg(
+        F.max("event_count").alias("event_count"), F.max("last_authenticated").alias("last_authenticated")
+    )
+    broken = covered.select("*", days).groupBy(*account).agg(
+        F.sum("event_count").alias("later_calls"), F.sum(F.when(removed, F.col("event_count"))).alias("broken_calls"),
+        F.countDistinct(F.when(removed, F.col("entity_arn"))).alias("broken_principals"),
+    )
+    counts = ["later_calls", "broken_calls", "broken_principals"]
+    return grants.join(broken, account, "left").select(
+        *account, "grants", "removed_grants", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts)
+    )
+
+
 def audited_grants(grants: DataFrame, audited: DataFrame) -> DataFrame:
     """Grants of audited principals only."""
     return grants.join(audited.select(*A.PRINCIPAL_KEY), A.PRINCIPAL_KEY, "left_semi")

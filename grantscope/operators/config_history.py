@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.functions.columns import micros, to_micros, ts_lit
+from grantscope.operators.asof import with_latest
 
 RESOURCE_KEY = ["account_id", "resource_type", "resource_id"]
 SNAPSHOT_COLUMNS = [
@@ -94,39 +95,74 @@ def config_diff(items: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
     )
 
 
+def principal_changes(items: DataFrame) -> DataFrame:
+    """(principal_arn, record): every recorded item of a role or user once, in an as-of join's form."""
+    own = items.filter(F.col("resource_type").isin("AWS::IAM::Role", "AWS::IAM::User"))
+    record = F.struct("capture_time", "configuration_state_id", "account_id", "item_status")
+    return own.select(F.col("arn").alias("principal_arn"), record.alias("record")).distinct()
+
+
+def call_configuration(items: DataFrame, events: DataFrame) -> DataFrame:
+    """Every call with the configuration of its caller that was in force, null when none is recorded."""
+    calls = events.filter(F.col("principal_arn").isNotNull()).select("event_id", "event_time", "principal_arn")
+    return with_latest(calls, principal_changes(items), "principal_arn", "event_time").select(
+        "event_id", "event_time", "principal_arn", "record.configuration_state_id", "record.capture_time", "record.item_status"
+    )
+
+
+ACTION = ["principal_arn", "service_namespace", "event_name"]
+
+
+def _first_successes(uses: DataFrame) -> DataFrame:
+    """Per principal and action, the time of the first call that worked; repeated deliveries don't matter."""
+    worked = uses.filter(F.col("error_code").isNull() & F.col("principal_arn").isNotNull())
+    return worked.groupBy(*ACTION).agg(F.min("event_time").alias("first_success"))
+
+
 def denied_after_change(items: DataFrame, events: DataFrame, uses: DataFrame) -> DataFrame:
     """Changes to roles and users that were followed by denied calls of that principal.
 
     A denied call belongs to the latest change before it. ``events`` holds every event once;
     ``uses`` may repeat them, as only the first success of each action counts.
     ``broken_actions`` are the denied actions that had worked before the change.
-
-    Each change is valid until the next one of the same principal. The calls are joined on the
-    principal, which leaves a busy one to be split by Spark, and never sorted by time.
     """
-    changes = items.filter(F.col("resource_type").isin("AWS::IAM::Role", "AWS::IAM::User")).select(
-        "configuration_state_id", "account_id", F.col("arn").alias("principal_arn"), "capture_time", "item_status"
-    ).distinct()
-    in_order = Window.partitionBy("principal_arn").orderBy("capture_time", "configuration_state_id")
-    changes = changes.filter("principal_arn IS NOT NULL AND capture_time IS NOT NULL").withColumn(
-        "next_time", F.lead("capture_time").over(in_order)
+    denied = events.filter((F.col("error_code") == "AccessDenied") & F.col("principal_arn").isNotNull()).select(*ACTION, "event_time")
+    in_force = with_latest(denied, principal_changes(items), "principal_arn", "event_time").filter("record IS NOT NULL")
+    per_action = in_force.groupBy("record", *ACTION).agg(
+        F.count(F.lit(1)).alias("denied_events"), F.min("event_time").alias("first_denied_time")
     )
-    action = ["principal_arn", "service_namespace", "event_name"]
-    denied = events.filter(F.col("error_code") == "AccessDenied").select(*action, "event_time")
-    in_force = (F.col("event_time") >= F.col("capture_time")) & (
-        F.col("next_time").isNull() | (F.col("event_time") < F.col("next_time"))
-    )
-    change = ["configuration_state_id", "account_id", "principal_arn", "capture_time", "item_status"]
-    per_action = (
-        denied.join(changes, "principal_arn").filter(in_force)
-        .groupBy(*change, "service_namespace", "event_name")
-        .agg(F.count(F.lit(1)).alias("denied_events"), F.min("event_time").alias("first_denied_time"))
-    )
-    worked = uses.filter(F.col("error_code").isNull()).groupBy(*action).agg(F.min("event_time").alias("first_success"))
-    had_worked = F.col("first_success") < F.col("capture_time")
-    return per_action.join(worked, action, "left").groupBy(*change).agg(
+    had_worked = F.col("first_success") < F.col("record.capture_time")
+    changes = per_action.join(_first_successes(uses), ACTION, "left").groupBy("record", "principal_arn").agg(
         F.sum("denied_events").cast("bigint").alias("denied_events"),
         F.min("first_denied_time").alias("first_denied_time"),
         F.array_sort(F.collect_set(F.when(had_worked, F.concat("service_namespace", F.lit(":"), "event_name"))))
         .alias("broken_actions"),
     )
+    return changes.select(
+        "record.configuration_state_id", "record.account_id", "principal_arn", "record.capture_time", "record.item_status",
+        "denied_events", "first_denied_time", "broken_actions",
+    )
+
+
+def denied_then_allowed(items: DataFrame, events: DataFrame, uses: DataFrame) -> DataFrame:
+    """Actions that a principal was denied until its own configuration changed, and could then use.
+
+    ``events`` holds every event once; ``uses`` may repeat them. The changes between the last
+    denial and the first success are counted by their numbers: two as-of lookups for each
+    action, instead of a join of calls with changes.
+    """
+    denied = events.filter(F.col("error_code") == "AccessDenied").select(*ACTION, "event_time")
+    tried = denied.join(_first_successes(uses), ACTION).filter("event_time < first_success").groupBy(*ACTION, "first_success").agg(
+        F.count(F.lit(1)).cast("bigint").alias("denied_calls"), F.max("event_time").alias("last_denied_time")
+    )
+    in_order = Window.partitionBy("principal_arn").orderBy("record")
+    numbered = principal_changes(items).select(
+        "principal_arn", F.struct("record.capture_time", F.row_number().over(in_order).cast("bigint").alias("number")).alias("record")
+    )
+    for time, name in (("last_denied_time", "before"), ("first_success", "after")):
+        looked_up = with_latest(tried, numbered, "principal_arn", time)
+        tried = looked_up.withColumn(name, F.coalesce("record.number", F.lit(0))).drop("record")
+    return tried.filter("after > before").select(
+        *ACTION, "denied_calls", "last_denied_time", (F.col("after") - F.col("before")).alias("changes"),
+        F.col("first_success").alias("success_time"),
+    )

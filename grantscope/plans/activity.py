@@ -205,3 +205,14 @@ def activity_log_coverage(spark: SparkSession, root: str, as_of: datetime = conf
     """Per account, whether the log is complete and reaches back far enough to call access unused."""
     log = events(spark, root, until=as_of, distinct=False)
     return V.activity_log_coverage(log, Tables(spark, root).accounts, as_of)
+
+
+BACKTEST_THRESHOLDS = (7, 14, 30, 60)
+
+
+def removal_backtest(spark: SparkSession, root: str, cut_off: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
+                     end_time: datetime = config.DEFAULT_AS_OF, thresholds: tuple[int, ...] = BACKTEST_THRESHOLDS) -> DataFrame:
+    """Per account and threshold, how many later calls would fail had unused grants been removed at cut_off."""
+    later = events(spark, root, until=end_time, columns=["principal_arn", "service_namespace", "event_time", "error_code"])
+    calls = V.last_use_by_service(later.filter((F.col("event_time") > ts_lit(cut_off)) & F.col("error_code").isNull()))
+    return V.removal_backtest(_accessed(spark, root, cut_off, distinct=False), calls, cut_off, thresholds)

@@ -314,3 +314,36 @@ WHERE p.service_namespace <> '*' AND NOT EXISTS (
       AND (w.entity_arn IS NULL OR w.error IS NOT NULL OR c.service_namespace IN (p.service_namespace, 'unknown'))
 )
 """
+
+REMOVAL_BACKTEST_SQL = ACTIVITY_BASE_SQL + r""",
+thresholds AS (SELECT unnest([7, 14, 30, 60])::BIGINT AS threshold_days),
+past AS (
+    SELECT g.account_id, g.entity_arn, g.service_namespace, max(e.event_time) AS last_use
+    FROM audited_granted g LEFT JOIN events e
+      ON e.principal_arn = g.entity_arn AND e.event_time <= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+     AND (g.service_namespace = '*' OR e.service_namespace = g.service_namespace)
+    GROUP BY ALL
+),
+kept AS (
+    SELECT p.*, t.threshold_days,
+           coalesce(last_use >= TIMESTAMPTZ '2024-03-01 00:00:00+00' - to_days(t.threshold_days::INT), false) AS stays
+    FROM past p CROSS JOIN thresholds t
+),
+later AS (
+    SELECT k.account_id, k.threshold_days, e.event_id, e.principal_arn, bool_or(k.stays) AS works
+    FROM events e JOIN kept k
+      ON e.principal_arn = k.entity_arn AND (k.service_namespace = '*' OR e.service_namespace = k.service_namespace)
+    WHERE e.error_code IS NULL AND e.event_time > TIMESTAMPTZ '2024-03-01 00:00:00+00'
+      AND e.event_time <= TIMESTAMPTZ '2024-04-01 00:00:00+00'
+    GROUP BY ALL
+)
+SELECT account_id, threshold_days, count(*)::BIGINT AS grants, count(*) FILTER (WHERE NOT stays)::BIGINT AS removed_grants,
+       coalesce(any_value(l.later_calls), 0)::BIGINT AS later_calls, coalesce(any_value(l.broken_calls), 0)::BIGINT AS broken_calls,
+       coalesce(any_value(l.broken_principals), 0)::BIGINT AS broken_principals
+FROM kept LEFT JOIN (
+    SELECT account_id, threshold_days, count(*) AS later_calls, count(*) FILTER (WHERE NOT works) AS broken_calls,
+           count(DISTINCT principal_arn) FILTER (WHERE NOT works) AS broken_principals
+    FROM later GROUP BY ALL
+) l USING (account_id, threshold_days)
+GROUP BY account_id, threshold_days
+"""

@@ -36,11 +36,28 @@ def config_diff(spark: SparkSession, root: str, t1: datetime = DIFF_FROM, t2: da
     return H.config_diff(Tables(spark, root).config_history, t1, t2)
 
 
+CALL_COLUMNS = ["principal_arn", "service_namespace", "event_name", "event_time", "error_code"]
+
+
 def denied_after_change(spark: SparkSession, root: str) -> DataFrame:
     """Recorded changes to roles and users that were followed by denied calls: access broken by mistake."""
-    columns = ["principal_arn", "service_namespace", "event_name", "event_time", "error_code"]
     return H.denied_after_change(
         Tables(spark, root).config_history,
-        activity.events(spark, root, columns=columns),
+        activity.events(spark, root, columns=CALL_COLUMNS),
         activity.events(spark, root, distinct=False),
     )
+
+
+def denied_then_allowed(spark: SparkSession, root: str) -> DataFrame:
+    """Actions denied until the principal's own configuration changed: possible privilege escalation."""
+    return H.denied_then_allowed(
+        Tables(spark, root).config_history,
+        activity.events(spark, root, columns=CALL_COLUMNS),
+        activity.events(spark, root, distinct=False),
+    )
+
+
+def call_configuration(spark: SparkSession, root: str) -> DataFrame:
+    """Every API call with its caller's recorded configuration at that moment, for investigations."""
+    calls = activity.events(spark, root, columns=["event_id", "event_time", "principal_arn"])
+    return H.call_configuration(Tables(spark, root).config_history, calls)

@@ -65,3 +65,38 @@ SELECT c.configuration_state_id, c.account_id, c.principal_arn, c.capture_time,
 FROM denials d JOIN changes c ON c.configuration_state_id = d.change_id
 GROUP BY ALL
 """
+
+CALL_CONFIGURATION_SQL = EVENTS_SQL + r""",
+items AS (
+    SELECT DISTINCT configuration_state_id, arn, capture_time, item_status
+    FROM config_history WHERE resource_type IN ('AWS::IAM::Role', 'AWS::IAM::User')
+)
+SELECT e.event_id, e.event_time, e.principal_arn,
+       arg_max(i.configuration_state_id, (i.capture_time, i.configuration_state_id)) AS configuration_state_id,
+       max(i.capture_time) AS capture_time,
+       arg_max(i.item_status, (i.capture_time, i.configuration_state_id)) AS item_status
+FROM events e LEFT JOIN items i ON i.arn = e.principal_arn AND i.capture_time <= e.event_time
+WHERE e.principal_arn IS NOT NULL
+GROUP BY ALL
+"""
+
+DENIED_THEN_ALLOWED_SQL = EVENTS_SQL + r""",
+changes AS (
+    SELECT DISTINCT configuration_state_id, arn, capture_time
+    FROM config_history WHERE resource_type IN ('AWS::IAM::Role', 'AWS::IAM::User')
+),
+firsts AS (
+    SELECT principal_arn, service_namespace, event_name, min(event_time) AS success_time
+    FROM events WHERE error_code IS NULL AND principal_arn IS NOT NULL GROUP BY ALL
+),
+denials AS (
+    SELECT f.*, count(*)::BIGINT AS denied_calls, max(e.event_time) AS last_denied_time
+    FROM firsts f JOIN events e USING (principal_arn, service_namespace, event_name)
+    WHERE e.error_code = 'AccessDenied' AND e.event_time < f.success_time GROUP BY ALL
+)
+SELECT d.principal_arn, service_namespace, event_name, denied_calls, last_denied_time,
+       count(*)::BIGINT AS changes, success_time
+FROM denials d JOIN changes c
+  ON c.arn = d.principal_arn AND c.capture_time > d.last_denied_time AND c.capture_time <= d.success_time
+GROUP BY ALL
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grantscope import config
 from grantscope.functions.columns import ts_lit
-from grantscope.operators import escalation, graphs
+from grantscope.operators import escalation, graphs, redundancy
 from grantscope.operators import policies as X
 from grantscope.plans.audit import AuditRun
 from grantscope.session import scratch_path
@@ -121,3 +121,22 @@ def removable_policy_services(spark: SparkSession, root: str, as_of: datetime =
         F.max(F.col("error").isNull()).alias("is_known"), F.collect_set(used).alias("used")
     )
     return X.removable_policy_services(Tables(spark, root).policy_documents, usage)
+
+
+def redundant_policy_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Allow statements that another statement of the same principal fully covers."""
+    return redundancy.redundant_statements(statements(spark, root))
+
+
+def trust_choke_points(spark: SparkSession, root: str) -> DataFrame:
+    """Roles that every path to administrator rights passes through: the trust policies to tighten first."""
+    parsed = statements(spark, root, distinct=False)
+    admins, assumptions = X.admin_equivalent_principals(parsed), escalation.Assumptions(parsed)
+    return escalation.choke_points(escalation.admin_escalation_paths(parsed, admins, assumptions), admins, assumptions)
+
+
+def outside_attack_paths(spark: SparkSession, root: str) -> DataFrame:
+    """What each outside account, or anyone, can reach through trust policies, up to administrator rights."""
+    parsed = statements(spark, root, distinct=False)
+    findings = X.external_access_findings(parsed, Tables(spark, root).accounts, "ORGANIZATION")
+    return escalation.outside_attack_paths(findings, X.admin_equivalent_principals(parsed), escalation.Assumptions(parsed))

@@ -1,11 +1,13 @@
 """Chains of role assumptions equal those of a plain search over every pair of principal and role."""
 
 import os
+import random
 from fnmatch import fnmatchcase
 
 import pytest
 
-from grantscope.operators.escalation import admin_escalation_paths
+from grantscope.operators.escalation import Assumptions, admin_escalation_paths, choke_points, outside_attack_paths
+from grantscope.operators.policies import external_access_findings
 from grantscope.plans import policies
 
 
@@ -94,3 +96,76 @@ def test_chains_over_both_kinds_of_trust(spark):
     check(found, statements.collect(), {top: "Role"})
     assert {r.principal_arn: r.hops for r in found} == {middle: 1, star: 2, arn("user/ann"): 2, far: 3}
     assert admin_escalation_paths(statements, admins.limit(0)).count() == 0
+
+
+def reach(callers, starts, without=None):
+    """Steps to every role that can be held after starting with ``starts``."""
+    assumes = {}
+    for role, sources in callers.items():
+        for source in sources:
+            assumes.setdefault(source, set()).add(role)
+    found, level, hops = {}, set(starts) - {without}, 0
+    while level:
+        found |= dict.fromkeys(level, hops)
+        hops += 1
+        level = {r for p in level for r in assumes.get(p, ())} - found.keys() - {without}
+    return found
+
+
+def check_choke_points(rows, principals, callers, admins):
+    """Takes every role away in turn and looks who can't reach an administrator role any more."""
+    ends = {arn for arn, kind in admins.items() if kind == "Role"}
+    expected = {}
+    for role in callers:
+        stopped = [p for p in principals if p != role and not (reach(callers, [p], role).keys() & ends)]
+        if stopped:
+            expected[role] = (len(stopped), role in ends)
+    assert {r.role_arn: (r.principals, r.is_admin) for r in rows} == expected
+    return expected
+
+
+def check_outsiders(rows, findings, callers, admins):
+    expected = {}
+    for outsider in {"*" if f.is_public else f.external_account for f in findings if f.policy_kind == "trust"}:
+        entries = {f.attached_to for f in findings if f.policy_kind == "trust" and outsider == ("*" if f.is_public else f.external_account)}
+        held = reach(callers, entries)
+        top = sorted(held.keys() & admins.keys())
+        expected[outsider] = (len(entries), len(held), top, min((held[r] + 1 for r in top), default=None))
+    assert {r.outsider: tuple(r)[1:] for r in rows} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_choke_points_and_outsiders_of_the_samples(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    admins = {r.entity_arn: r.attached_type for r in policies.admin_equivalent_principals(spark, root).collect()}
+    callers = assumable(policies.statements(spark, root).collect())
+    check_choke_points(policies.trust_choke_points(spark, root).collect(), shortest(callers, admins), callers, admins)
+    findings = policies.external_access_findings(spark, root, "ORGANIZATION").collect()
+    check_outsiders(policies.outside_attack_paths(spark, root).collect(), findings, callers, admins)
+
+
+def test_choke_points_of_random_trust(spark):
+    """Made-up organisation: random trust by name, by account and by wildcard, with cycles and several administrators."""
+    draw = random.Random(7)
+    roles = [arn(f"role/r{k}", f"{1 + k % 2}" * 12) for k in range(26)]
+    rows = [statement(r, "identity", ["*"], ["*"]) for r in roles[:2]]
+    for k, role in enumerate(roles):
+        near = roles[max(0, k + 1) : k + 5] or roles[:1]
+        trusted = draw.sample(near, min(len(near), draw.choice([1, 1, 2])))
+        if draw.random() < 0.2:
+            trusted.append(draw.choice(["*", "1" * 12, "333333333333"]))
+        rows.append(statement(role, "trust", trusts=trusted))
+        if draw.random() < 0.5:
+            rows.append(statement(role, "identity", ["sts:AssumeRole"], [draw.choice([draw.choice(roles), "*r1?", "*r2*"])]))
+    schema = ("account_id string, attached_to string, attached_type string, policy_kind string, policy_name string, "
+              "is_default_version boolean, statement_pos bigint, effect string, actions array<string>, "
+              "resources array<string>, principal_aws array<string>, has_condition boolean")
+    statements = spark.createDataFrame(rows, schema)
+    admins = dict.fromkeys(roles[:2], "Role")
+    known = spark.createDataFrame([*admins.items()], "entity_arn string, attached_type string")
+    callers, assumptions = assumable(statements.collect()), Assumptions(statements)
+    found = choke_points(admin_escalation_paths(statements, known, assumptions), known, assumptions).collect()
+    assert len(check_choke_points(found, shortest(callers, admins), callers, admins)) > 3
+    members = spark.createDataFrame([("1" * 12,), ("2" * 12,)], "account_id string")
+    findings = external_access_findings(statements, members, "ORGANIZATION")
+    check_outsiders(outside_attack_paths(findings, known, assumptions).collect(), findings.collect(), callers, admins)
