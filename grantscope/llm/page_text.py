@@ -12,7 +12,8 @@ ignored, open elements end with the page, and below ``DEEPEST`` levels elements
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -46,6 +47,8 @@ STANDS_IN = {
 }
 DEEPEST = 200
 _HIDDEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
+#: Sections like <![CDATA[ and <![if that the parser knows.
+_SECTION = re.compile(r"<!\[((?:temp|cdata|ignore|include|rcdata)|(if|else|endif))(?![-_.a-z0-9])", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -56,6 +59,31 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root: tuple[str, list] = ("", [])
         self.open = [(self.root, True)]
+        self.endless: set[str] = set()
+
+    def read(self, html: str) -> None:
+        """Parses a whole page. No markup can end behind the last '>', so what follows it is text."""
+        end = html.rfind(">") + 1
+        self.feed(html[:end])
+        self.close()
+        if end < len(html) and not self.cdata_elem:
+            self.handle_data(unescape(html[end:]))
+
+    # Where a comment or section has no end, no later one has: it isn't looked for again.
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._parse("comment", super().parse_comment, i, report)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        kind = _SECTION.match(self.rawdata, i)
+        if not kind:
+            return self.rawdata.find(">", i) + 1 or -1
+        return self._parse("]" if kind[2] else "]]", super().parse_marked_section, i, report)
+
+    def _parse(self, kind: str, parse: Callable[[int, bool], int], i: int, report: bool) -> int:
+        end = -1 if kind in self.endless else parse(i, report)
+        if end < 0:
+            self.endless.add(kind)
+        return end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD and self.open[-1][0][0] == "head":
@@ -105,17 +133,19 @@ class Lines:
 
     def __init__(self) -> None:
         self.done: list[str] = []
-        self.line = ""
+        self.line: list[str] = []
         self.blank = False
 
     def add(self, text: str) -> None:
         text = _SPACE.sub(" ", text)
-        self.line += text.lstrip(" ") if not self.line or self.line.endswith(" ") else text
+        text = text.lstrip(" ") if not self.line or self.line[-1].endswith(" ") else text
+        if text:
+            self.line.append(text)
 
     def end(self, blank: bool = False) -> None:
-        if self.line.strip():
-            self.put([self.line.rstrip()])
-        self.line = ""
+        line, self.line = "".join(self.line).rstrip(), []
+        if line:
+            self.put([line])
         self.blank |= blank
 
     def put(self, lines: list[str]) -> None:
@@ -210,8 +240,7 @@ def _full_lines(node: tuple[str, list]) -> list[str]:
 def visible_text(html: str | None) -> str:
     """The visible text of one page."""
     tree = Tree()
-    tree.feed(html or "")
-    tree.close()
+    tree.read(html or "")
     return render(tree.root)
 
 

@@ -34,13 +34,14 @@ SUPPORT = 3
 _MAIL_RUN = re.compile(rb"[A-Za-z0-9._%+@-]+")
 _MAIL_DOMAIN = re.compile(rb"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(rb"[0-9][0-9.]*")
-_IP = re.compile(rb"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Matches begin with a run of digits and never give digits back, so a long run is read once.
+_IP = re.compile(rb"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(rb"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(rb"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(rb"[^0-9]+")
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 #: A group of digits as in written numbers, perhaps with the end of a sentence.
-_GROUP = re.compile(rb"\(?[0-9][0-9()./-]*[.,;:!?]*")
+_GROUP = re.compile(rb"\(?[0-9][0-9()./-]*+[.,;:!?]*+")
 
 
 def _emails(text: bytes) -> Iterator[tuple[int, int]]:
