@@ -4,7 +4,8 @@ Documents and benchmark items are sequences of words, A-Z lower-cased. Runs of f
 that a document shares with an item are the seeds. For each such pair, the longest run of
 unmarked words that both hold is marked, again and again, by Karp-Rabin hashes of all runs
 of one length, down to five words. The share of the item's words that end up marked is its
-coverage. As the order of the tiles doesn't matter, reordered passages are found too.
+coverage. As the order of the tiles doesn't matter, reordered passages are found too. Of equally
+long runs the first in the document is marked, at the first place in the item that holds it.
 
 The benchmark is a stated query set: it is sent to the tasks in blocks of at most
 ``BLOCK_CHARS`` characters, and every block is held against all documents. Null and empty
@@ -103,15 +104,20 @@ def _matches(items: Items, codes: np.ndarray, counts: np.ndarray, coverage: floa
     """(text, item, words covered, tiles, longest tile) of every pair with enough coverage."""
     runs, at = ta.run_hashes(codes, counts, SEED)
     maybe = np.flatnonzero(items.marks[runs >> np.uint64(42)])
-    low = np.searchsorted(items.seeds, runs[maybe], "left")
-    n = np.searchsorted(items.seeds, runs[maybe], "right") - low
-    place = np.repeat(at[maybe], n)
+    # A text counts each of its seeds once here, however often it repeats it.
+    holder = np.searchsorted(np.cumsum(counts), at[maybe], "right")
+    order = np.lexsort((runs[maybe], holder))
+    holder, own_seed = holder[order], runs[maybe][order]
+    new = np.concatenate([[True], (holder[1:] != holder[:-1]) | (own_seed[1:] != own_seed[:-1])])[: len(holder)]
+    holder, own_seed = holder[new], own_seed[new]
+    low = np.searchsorted(items.seeds, own_seed, "left")
+    n = np.searchsorted(items.seeds, own_seed, "right") - low
+    text = np.repeat(holder, n)
     seed = items.seed_at[np.repeat(low - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
     first = np.cumsum(counts) - counts
-    text = np.searchsorted(np.cumsum(counts), place, "right")
     item = np.searchsorted(items.first + items.counts, seed, "right")
     order = np.lexsort((seed, item, text))
-    text, item, seed, place = text[order], item[order], seed[order], place[order]
+    text, item, seed = text[order], item[order], seed[order]
     if not len(text):
         return
     begin = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (item[1:] != item[:-1])]))
@@ -119,12 +125,12 @@ def _matches(items: Items, codes: np.ndarray, counts: np.ndarray, coverage: floa
     gain = np.concatenate([[SEED], np.minimum(np.diff(seed), SEED)])
     gain[begin] = SEED
     bound = np.add.reduceat(gain, begin)
-    ends = np.append(begin[1:], len(text))
     for k in np.flatnonzero(bound >= coverage * items.counts[item[begin]]):
         i, t = item[begin[k]], text[begin[k]]
         own = items.codes[items.first[i] : items.first[i] + items.counts[i]]
         body = codes[first[t] : first[t] + counts[t]]
-        starts = np.unique(place[begin[k] : ends[k]]) - first[t]
+        inside = slice(*np.searchsorted(at, [first[t], first[t] + counts[t]]))
+        starts = at[inside][np.isin(runs[inside], ta.run_hashes(own, np.array([len(own)]), SEED)[0])] - first[t]
         found = tiles(own, body, starts)
         covered = sum(x[2] for x in found)
         if covered >= coverage * items.counts[i]:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,56 @@ def test_reordered_benchmark_passages_are_found(frame):
     assert decontamination.benchmark_matches(frame(rows), benchmark.limit(0)).count() == 0
 
 
+def _tiled(item, text):
+    """Greedy string tiling by trying every pair of places: words covered, tiles, longest tile."""
+    used, found = (set(), set()), []
+    while True:
+        best = (4, 0, 0)
+        for j in range(len(text)):
+            for i in range(len(item)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and i + n not in used[0] and j + n not in used[1]:
+                    n += 1
+                best = max(best, (n, -j, -i))
+        n, j, i = best
+        if n < 5:
+            return sum(found), len(found), max(found, default=0)
+        found.append(n)
+        used[0].update(range(-i, n - i))
+        used[1].update(range(-j, n - j))
+
+
+def test_tiles_match_plain_tiling(frame):
+    # Made-up texts of few words, so that passages repeat, overlap and tie.
+    draw = random.Random(12)
+    items = [draw.choices("abc", k=draw.randint(5, 25)) for _ in range(12)] + [["a"] * 20, list("abcde")]
+    texts = [draw.choices("abc", k=draw.randint(0, 40)) for _ in range(40)] + [["a"] * 60, []]
+    texts += [item[9:] + ["x"] + item[:9] for item in items]
+    expected = {}
+    for i, text in enumerate(texts):
+        for k, item in enumerate(items):
+            covered, n, longest = _tiled(item, text)
+            if covered and covered >= 0.6 * len(item):
+                expected[i, k] = (round(covered / len(item), 9), n, longest)
+    benchmark = frame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id bigint, text string")
+    found = decontamination.benchmark_matches(frame([(i, " ".join(t)) for i, t in enumerate(texts)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (round(r.coverage, 9), r.n_tiles, r.longest_tile) for r in found} == expected
+
+
+def test_tiling_a_repetitive_text_needs_little_memory():
+    # Made-up text: one word, a million times; listing every pair of equal seeds would take gigabytes.
+    words = np.full(1_000_000, 7, np.uint64)
+    items = decontamination.prepare(decontamination.pa.array([1]), decontamination.pa.array(["word " * 200]))
+    items.codes[:], counts = 7, np.array([len(words)])
+    items.seeds[:] = decontamination.ta.run_hashes(items.codes, items.counts, decontamination.SEED)[0]
+    items.marks[items.seeds >> np.uint64(42)] = True
+    tracemalloc.start()
+    found = list(decontamination._matches(items, words, counts, 0.6))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [tuple(map(int, f)) for f in found] == [(0, 0, 200, 1, 200)] and peak < 300e6
+
+
 def test_mix_meets_its_targets(frame):
     draw = random.Random(2)
     rows = [(i, "w " * draw.randint(1, 60), draw.choice(["a", "b", "c", None])) for i in range(900)] + [(900, None, "a"), (901, "", None)]
