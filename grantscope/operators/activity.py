@@ -555,3 +555,41 @@ def activity_log_coverage(events: DataFrame, accounts: DataFrame, as_of: datetim
             F.coalesce(micros(F.col("first_event_time")) <= reach, F.lit(False)).alias("covers_threshold"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Idle grants
+# ---------------------------------------------------------------------------
+
+def use_days(events: DataFrame) -> DataFrame:
+    """Per principal, service and UTC day, the first and last call; calls without a principal count too."""
+    return events.groupBy("principal_arn", "service_namespace", F.to_date("event_time").alias("day")).agg(
+        F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time")
+    )
+
+
+def idle_spells(days: DataFrame, grants: DataFrame, threshold_days: int) -> DataFrame:
+    """Times in which a grant, once used, stayed unused for longer than the threshold.
+
+    ``days`` is the result of use_days(). A spell begins ``threshold_days`` after a use if no
+    later use came by then, and counts once the log goes beyond that moment. A grant of '*' is
+    used by any call. Two calls of one day are never that far apart, so days are enough.
+    """
+    if threshold_days < 1:
+        raise ValueError("threshold_days must be at least one day")
+    own = days.filter("principal_arn IS NOT NULL").withColumnRenamed("principal_arn", "entity_arn")
+    times = (F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    star = F.col("service_namespace") == "*"
+    used = grants.filter(~star).join(own, ["entity_arn", "service_namespace"]).unionByName(
+        grants.filter(star).join(own.groupBy("entity_arn", "day").agg(*times), "entity_arn")
+    )
+    grant = ["account_id", "entity_arn", "service_namespace"]
+    in_order = Window.partitionBy(*grant).orderBy("day")
+    alert = F.timestamp_micros(micros(F.col("last_time")) + F.lit(threshold_days * MICROS_PER_DAY))
+    spells = used.select(
+        *grant, F.col("last_time").alias("last_use_time"), alert.alias("alert_time"),
+        F.lead("first_time").over(in_order).alias("resumed_time"),
+    )
+    newest = days.agg(F.max("last_time").alias("newest"))
+    idle = F.col("resumed_time").isNull() | (F.col("resumed_time") > F.col("alert_time"))
+    return spells.filter(idle).join(newest, F.col("alert_time") < F.col("newest")).drop("newest")

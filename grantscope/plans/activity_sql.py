@@ -347,3 +347,19 @@ FROM kept LEFT JOIN (
 ) l USING (account_id, threshold_days)
 GROUP BY account_id, threshold_days
 """
+
+IDLE_ACCESS_ALERTS_MONTHLY_SQL = ACTIVITY_BASE_SQL + r""",
+uses AS (
+    SELECT DISTINCT g.account_id, g.entity_arn, g.service_namespace, e.event_time
+    FROM audited_granted g JOIN events e
+      ON e.principal_arn = g.entity_arn AND (g.service_namespace = '*' OR e.service_namespace = g.service_namespace)
+),
+spells AS (
+    SELECT account_id, entity_arn, service_namespace, event_time AS last_use_time,
+           event_time + INTERVAL 30 DAY AS alert_time,
+           lead(event_time) OVER (PARTITION BY account_id, entity_arn, service_namespace ORDER BY event_time) AS resumed_time
+    FROM uses
+)
+SELECT * FROM spells
+WHERE (resumed_time IS NULL OR resumed_time > alert_time) AND alert_time < (SELECT max(event_time) FROM events)
+"""

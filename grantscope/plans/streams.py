@@ -54,3 +54,14 @@ def first_service_use(spark: SparkSession, root: str, output: str | None = None)
     t = Tables(spark, root)
     grants = X.granted_services(X.policy_statements(X.parse_documents(t.policy_documents)))
     return jobs.first_service_use_stream(spark, root, output or scratch_path(spark, "first-use"), grants)
+
+
+def idle_access_alerts(spark: SparkSession, root: str, threshold_days: int = 90, output: str | None = None) -> DataFrame:
+    """Alerts for granted services that stayed unused for longer than the threshold, kept current by the stream."""
+    out = output or scratch_path(spark, "idle-access")
+    return jobs.idle_access_alerts_stream(spark, root, out, audited_grants(spark, root), threshold_days)
+
+
+def idle_access_alerts_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The same alerts after 30 unused days, a third of the log's length."""
+    return idle_access_alerts(spark, root, 30)

@@ -254,3 +254,53 @@ def first_service_use_stream(spark: SparkSession, source_dir: str, output: str,
     return V.flag_granted(current, grants).select(
         "principal_arn", "service_namespace", "first_event_time", "first_event_id", "is_granted"
     )
+
+
+# ---------------------------------------------------------------------------
+# Idle grants
+# ---------------------------------------------------------------------------
+
+SPELL = ["account_id", "entity_arn", "service_namespace", "last_use_time"]
+IDLE_ALERT = "account_id string, entity_arn string, service_namespace string, last_use_time timestamp, alert_time timestamp, resumed_time timestamp"
+
+
+def _merge_use_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("principal_arn", "service_namespace", "day").agg(
+        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    )
+
+
+def _newest_alerts(parts: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("batch_id", "alert_time", "resumed_time", "stands")).alias("n")
+    return parts.groupBy(*SPELL).agg(newest).select(*SPELL, "n.*")
+
+
+def idle_access_alerts_stream(spark: SparkSession, source_dir: str, output: str, grants: DataFrame, threshold_days: int = 90,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for grants that their principal left unused for longer than the threshold.
+
+    Every micro-batch moves the clock on and writes, under ``output/idle_alerts``, the alerts that
+    it raised, closed (``resumed_time``) or took back (``stands`` is false) because a late event
+    showed a use. So an alert appears as soon as the log passes its time, whether or not the
+    grant is used again. The state holds a row for each principal, service and day with calls.
+    Returns the alerts that stand.
+    """
+    days = MergedTable(f"{output}/use_days", _merge_use_days)
+    alerts = MergedTable(f"{output}/idle_alerts", _newest_alerts)
+
+    def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
+        days.write(V.use_days(normalize_events(new)), batch_id)
+        spells = V.idle_spells(days.latest(spark), grants, threshold_days).withColumn("stands", F.lit(True))
+        told = alerts.latest(spark, before=batch_id)
+        if told is not None:
+            told = told.filter("stands").drop("batch_id")
+            withdrawn = told.join(spells, SPELL, "left_anti").withColumn("stands", F.lit(False))
+            same = told.select(*SPELL, F.struct("resumed_time").alias("told"))
+            spells = spells.join(same, SPELL, "left").filter(~F.col("told").eqNullSafe(F.struct("resumed_time"))).drop("told").unionByName(withdrawn)
+        alerts.write(spells.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    _ingest(spark, source_dir, output, update, max_files_per_trigger)
+    current = alerts.latest(spark)
+    if current is None:
+        return spark.createDataFrame([], IDLE_ALERT)
+    return current.filter("stands").select(*SPELL, "alert_time", "resumed_time")

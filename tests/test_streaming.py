@@ -2,16 +2,19 @@
 
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from grantscope.plans import activity as PA
+from grantscope.plans import activity_sql
 from grantscope.plans import audit as P
 from grantscope.plans import streams as PS
 from grantscope.streaming import jobs
 
-from oracle import spark_rows
+from oracle import duck_rows, duckdb_connection, spark_rows
 
 
 def _landing(data_dir, parts):
@@ -148,3 +151,38 @@ def test_merged_state_equals_batch_when_combined_versions_are_written(spark, dat
     assert spark_rows(state.latest(spark)) == spark_rows(V.last_use_by_service(events))
     until = events.filter("pmod(hash(event_id), 5) < 3")
     assert spark_rows(state.latest(spark, before=3)) == spark_rows(V.last_use_by_service(until))
+
+
+def test_idle_alerts_are_raised_as_the_log_goes_on(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    grants = PA.audited_grants(spark, root).persist()
+    outputs, raised = [], []
+
+    def go(src, out):
+        alerts = jobs.idle_access_alerts_stream(spark, src, out, grants, 30)
+        outputs.append(out)
+        raised.append(alerts.count())
+        return alerts
+
+    result, again = _run_in_parts(data_dir, go)
+    expected = duck_rows(duckdb_connection(root), activity_sql.IDLE_ACCESS_ALERTS_MONTHLY_SQL, result.columns)
+    assert spark_rows(result) == expected == spark_rows(again)
+    assert 0 < raised[1] < raised[2] == raised[3]  # some came before the last file
+    told = spark.read.parquet(f"{outputs[0]}/idle_alerts")
+    assert told.filter("resumed_time IS NULL").join(told.filter("resumed_time IS NOT NULL"), jobs.SPELL, "left_semi").count() > 0
+
+
+def test_a_late_use_takes_an_alert_back(spark, data_dir):
+    """Made-up calls: on days 1 and 50, then a late one of day 20, which splits the spell."""
+    table = pq.read_table(os.path.join(data_dir, "sf0.01", "api_activity.parquet"))
+    row = next(r for r in table.slice(0, 500).to_pylist() if r["user_identity"]["type"] == "IAMUser")
+    user, service = row["user_identity"]["arn"], row["event_source"].split(".")[0]
+    grants = spark.createDataFrame([("1", user, service)], "account_id string, entity_arn string, service_namespace string")
+    folder, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    seen = []
+    for number, days in enumerate([(1, 50), (20,)]):
+        calls = [row | {"event_id": f"e{d}", "event_time": datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=d)} for d in days]
+        pq.write_table(pa.Table.from_pylist(calls, table.schema), os.path.join(folder, f"api_activity_{number}.parquet"))
+        rows = jobs.idle_access_alerts_stream(spark, folder, out, grants, 25).collect()
+        seen.append([((r.last_use_time.day, r.last_use_time.month), r.resumed_time is None) for r in rows])
+    assert seen == [[((2, 1), False)], [((21, 1), False)]]

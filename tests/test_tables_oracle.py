@@ -1,9 +1,11 @@
-"""Compliance, configuration-history and report-store jobs equal their reference SQL."""
+"""Compliance, configuration-history, back-test and report-store jobs equal their reference SQL."""
 
 import os
 
 import pytest
 
+from grantscope.plans import activity as V
+from grantscope.plans import activity_sql as VQ
 from grantscope.plans import compliance as C
 from grantscope.plans import compliance_sql as CQ
 from grantscope.plans import history as H
@@ -27,6 +29,9 @@ CASES = [
     ("config_snapshot_mid_february", H.config_snapshot_mid_february, HQ.CONFIG_SNAPSHOT_MID_FEBRUARY_SQL),
     ("config_change_counts", H.config_change_counts, HQ.CONFIG_CHANGE_COUNTS_SQL),
     ("config_diff", H.config_diff, HQ.CONFIG_DIFF_SQL),
+    ("denied_then_allowed", H.denied_then_allowed, HQ.DENIED_THEN_ALLOWED_SQL),
+    ("call_configuration", H.call_configuration, HQ.CALL_CONFIGURATION_SQL),
+    ("removal_backtest", V.removal_backtest, VQ.REMOVAL_BACKTEST_SQL),
     ("report_retention", R.report_retention, RQ.REPORT_RETENTION_SQL),
     ("report_storage_by_class", R.report_storage_by_class, RQ.REPORT_STORAGE_BY_CLASS_SQL),
     ("report_run_integrity", R.report_run_integrity, RQ.REPORT_RUN_INTEGRITY_SQL),
