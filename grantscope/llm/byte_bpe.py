@@ -4,8 +4,9 @@ A text is first cut by the vocabulary's split pattern. Within a piece, the two n
 whose joined bytes have the least rank merge first, the leftmost of equals, until no joined
 neighbours are in the vocabulary. Positions wait in one bucket per rank, and a bitmap of
 two levels finds the least rank in use with find-first-set. An entry whose neighbours
-have merged meanwhile is stale and skipped, so a piece of a million bytes takes time in
-proportion to its length. Workers remember the ids of short pieces, which recur.
+have merged meanwhile is stale and skipped. Pieces don't touch each other, so all new pieces
+of a batch share one queue and each bucket merges at once; a piece of millions of bytes takes
+time in proportion to its length. Workers remember the ids of short pieces, which recur.
 
 Null and empty texts have no ids; texts are read whole. A vocabulary file has one token a
 line, base64 and rank, and must hold all single bytes. Special tokens are ordinary text.
@@ -16,7 +17,7 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -31,99 +32,152 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Pieces that a worker remembers, and the longest of them.
 REMEMBERED = 1 << 19
 SHORT = 32
-#: Texts above so many characters are split piece by piece, not into one list.
-LONG_TEXT = 1 << 22
-
-
-def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece.
-
-    Positions wait in ``buckets`` by the rank that joining them with their right neighbour
-    has. Each bit of a group is one rank with a bucket, each bit of ``used`` a group with bits.
-    """
-    n, get = len(piece), ranks.get
-    ids = [ranks[piece[i : i + 1]] for i in range(n)]
-    after, before, wanted, empty = range(1, n + 2), range(-1, n), [-1] * n, []
-    if n < 256:
-        after, before = list(after), list(before)
-    else:  # compact arrays, as a piece can have millions of bytes
-        ids, after, before, wanted, empty = (array("i", x) for x in (ids, after, before, wanted, empty))
-    buckets: dict[int, list[int] | array] = {}
-    groups: dict[int, int] = {}
-    unsorted: set[int] = set()
-    used = 0
-    changed = range(n - 2, -1, -1)
-    while True:
-        for i in changed:
-            rank = get(piece[i : after[after[i]]])
-            if rank is None:
-                wanted[i] = -1
+#: Pieces that are looked up at once.
+PORTION = 1 << 20
+
+
+class RankQueue:
+    """Positions by the rank they wait for. Each bit of a group is one rank, each bit of ``used`` a group."""
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.groups: dict[int, int] = {}
+        self.used = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        ends = [*(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)] if len(ranks) else []
+        begin = 0
+        for end in ends:
+            rank, part = int(ranks[begin]), positions[begin:end]
+            begin = end
+            if rank in self.buckets:
+                self.buckets[rank].append(part)
                 continue
-            wanted[i] = rank
-            bucket = buckets.get(rank)
-            if bucket is None:
-                bucket = buckets[rank] = empty[:]
-                groups[rank >> 8] = groups.get(rank >> 8, 0) | 1 << (rank & 255)
-                used |= 1 << (rank >> 8)
-            elif bucket[-1] < i:
-                unsorted.add(rank)
-            bucket.append(i)
-        i = -1
-        while used and i < 0:
-            group = (used & -used).bit_length() - 1
-            bits = groups[group]
-            rank = group << 8 | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            if unsorted and rank in unsorted:
-                unsorted.discard(rank)
-                bucket = buckets[rank] = _descending(bucket)
-            while bucket and i < 0:
-                i = bucket.pop()
-                if wanted[i] != rank:  # merged meanwhile
-                    i = -1
-            if not bucket:
-                del buckets[rank]
-                groups[group] = bits = bits & (bits - 1)
-                if not bits:
-                    used &= used - 1
-        if i < 0:
-            break
-        gone = after[i]
-        end = after[i] = after[gone]
-        before[end] = i
-        ids[i], ids[gone] = rank, -1
-        wanted[gone] = wanted[i] = -1
-        changed = [k for k in (i if end < n else -1, before[i]) if k >= 0]
-    return [k for k in ids if k >= 0]
-
-
-def _descending(bucket: list[int] | array) -> list[int] | array:
-    """The positions from last to first, so that pop() returns the leftmost."""
-    if isinstance(bucket, list):
-        return sorted(bucket, reverse=True)
-    return array("i", np.sort(np.frombuffer(bucket, np.intc))[::-1].tobytes())
-
-
-class _Memory(dict):
-    """Ids by piece, worked out at first sight; forgets all when full."""
+            self.buckets[rank] = [part]
+            self.groups[rank >> 8] = self.groups.get(rank >> 8, 0) | 1 << (rank & 255)
+            self.used |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The least rank and its positions in order, repeats included."""
+        group = (self.used & -self.used).bit_length() - 1
+        bits = self.groups[group]
+        rank = group << 8 | (bits & -bits).bit_length() - 1
+        self.groups[group] = bits & (bits - 1)
+        if not self.groups[group]:
+            self.used &= self.used - 1
+        parts = self.buckets.pop(rank)
+        return rank, np.sort(parts[0] if len(parts) == 1 else np.concatenate(parts))
+
+
+class Merges:
+    """What the neighbours of a vocabulary merge to."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        found = [
+            (ranks[token[:k]] << 32 | ranks[token[k:]], rank)
+            for token, rank in ranks.items() for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks
+        ]
+        pairs = np.array(sorted(found) or [(-1, -1)], np.int64)
+        self.keys, self.ranks = pairs[:, 0].copy(), pairs[:, 1].copy()
+        # Tokens that can merge on at a lower rank than their own; then the queue has to go back.
+        left, right = self.keys >> 32, self.keys & 0xFFFFFFFF
+        self.goes_back = {*left[self.ranks < left].tolist(), *right[self.ranks < right].tolist()}
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids joined, or -1; an id of -1 stands for the end of a piece."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.ranks[at], -1)
+
+    def _until_lower(self, rank: int, at: np.ndarray, left: np.ndarray, right: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        """Marks the places of each piece up to the first whose merge makes a pair of lower rank, which goes first."""
+        own = np.full(len(at), rank)
+        lower = np.zeros(len(at), bool)
+        for found in (self.find(left, own), self.find(own, right), self.find(own, own)):
+            lower |= (found >= 0) & (found < rank)
+        if not lower.any():
+            return ~lower
+        earlier = np.cumsum(lower) - lower
+        piece = np.searchsorted(marks, at)
+        return earlier == earlier[np.searchsorted(piece, piece)]
+
+    def ids(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece."""
+        # Every piece has an end mark behind it, and there is one before the first.
+        sizes = np.array([len(p) for p in pieces], np.int64)
+        data = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)
+        marks = np.concatenate([[0], np.cumsum(sizes + 1)])
+        ids = self.single[data]
+        ids[marks] = -1
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        wanted = np.append(self.find(ids[:-1], ids[1:]), -1)
+        queue = RankQueue()
+        some = np.flatnonzero(wanted >= 0)
+        queue.push(wanted[some], some)
+        while queue.used:
+            rank, at = queue.pop()
+            at = at[wanted[at] == rank]  # the others have merged meanwhile
+            if len(at) > 1:
+                at = at[np.append(True, at[1:] != at[:-1])]
+                if rank in self.goes_back:
+                    ready = self._until_lower(rank, at, ids[before[at]], ids[after[after[at]]], marks)
+                    queue.push(np.full(len(at) - ready.sum(), rank), at[~ready])
+                    at = at[ready]
+                if (chained := after[at[:-1]] == at[1:]).any():  # of overlapping pairs, every other one
+                    places = np.arange(len(at))
+                    starts = np.maximum.accumulate(np.where(np.append(False, chained), 0, places))
+                    at = at[(places - starts) % 2 == 0]
+            if not len(at):
+                continue
+            gone = after[at]
+            end = after[gone]
+            after[at], before[end] = end, at
+            ids[at], ids[gone], wanted[gone] = rank, -1, -1
+            changed = np.concatenate([at, before[at]])
+            now = self.find(ids[changed], ids[after[changed]])
+            wanted[changed] = now
+            queue.push(now[now >= 0], changed[now >= 0])
+        left = np.flatnonzero(ids >= 0)
+        ends = np.searchsorted(left, marks).tolist()
+        flat = ids[left].tolist()
+        return [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+
+
+class Memory:
+    """Ids by piece. Forgets all when full, and long pieces after use."""
 
-    def __missing__(self, piece: str) -> list[int]:
-        data = piece.encode()
-        known = self.ranks.get(data)
-        ids = [known] if known is not None else merged(data, self.ranks)
-        if len(piece) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merges = Merges(ranks)
+        self.known: dict[str, list[int]] = {}
+        self.long: list[str] = []
+
+    def learn(self, pieces: list[str]) -> None:
+        """Works out the pieces not known yet, all together."""
+        new = set(pieces).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, set(pieces)
+        if new:
+            listed = list(new)
+            self.known.update(zip(listed, self.merges.ids([p.encode() for p in listed]), strict=True))
+            self.long += [p for p in listed if len(p) > SHORT]
+
+    def ids(self, pieces: list[str], new: bool = True) -> Iterator[int]:
+        """The ids of all pieces, one after another; ``new`` if some may not be known yet."""
+        if new:
+            self.learn(pieces)
+        return chain.from_iterable(map(self.known.__getitem__, pieces))
+
+    def forget_long(self) -> None:
+        for piece in self.long:
+            self.known.pop(piece, None)
+        self.long = []
 
 
 #: What this worker process remembers of each vocabulary; later tasks go on with it.
-_memories: dict[bytes, _Memory] = {}
+_memories: dict[bytes, Memory] = {}
 
 
 class Vocabulary:
@@ -136,31 +190,38 @@ class Vocabulary:
     def ranks(self) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.lines.splitlines())}
 
-
-    def memory(self) -> _Memory:
+    def memory(self) -> Memory:
         if self.lines not in _memories:
             _memories.clear()
-            _memories[self.lines] = _Memory(self.ranks())
+            _memories[self.lines] = Memory(self.ranks())
         return _memories[self.lines]
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Batches of doc_id and ids for batches of doc_id and text."""
+    known, split = vocabulary.memory(), regex.compile(vocabulary.split)
+    for batch in batches:
+        for piece in ta.slices(batch.column("text")):
+            texts = [piece.text(i).decode() for i in range(len(piece))]
+            split_up = [split.findall(t) if len(t) <= PORTION else [] for t in texts]
+            known.learn([*chain.from_iterable(split_up)])
+            all_short = all(len(t) <= PORTION for t in texts)
+            ids, ends = array("i"), [0]
+            for text, parts in zip(texts, split_up, strict=True):
+                ids.extend(known.ids(parts, new=not all_short))
+                rest = (m[0] for m in split.finditer(text)) if len(text) > PORTION else iter(())
+                while portion := [*islice(rest, PORTION)]:
+                    ids.extend(known.ids(portion))
+                ends.append(len(ids))
+            known.forget_long()
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.intc)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, len(piece)), lists], ["doc_id", "ids"])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """doc_id and ids of every row of ``docs`` (doc_id, text)."""
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, split = vocabulary.memory(), regex.compile(vocabulary.split)
-        for batch in batches:
-            for piece in ta.slices(batch.column("text")):
-                ids, ends = array("i"), [0]
-                for i in range(len(piece)):
-                    text = piece.text(i).decode()
-                    parts = split.findall(text) if len(text) <= LONG_TEXT else (m[0] for m in split.finditer(text))
-                    ids.extend(chain.from_iterable(map(known.__getitem__, parts)))
-                    ends.append(len(ids))
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.intc)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, len(piece)), lists], ["doc_id", "ids"])
-
-    return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(encoded, "doc_id bigint, ids array<int>")
+    texts = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
+    return texts.mapInArrow(lambda batches: encoded_batches(batches, vocabulary), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

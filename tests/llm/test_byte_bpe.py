@@ -41,15 +41,23 @@ def test_pieces_merge_in_order_of_rank():
     # Made-up ranks where a merge makes a pair of lower rank than its own: the queue must go back to it.
     ranks = {bytes([b]): b for b in range(256)} | {b"bc": 400, b"ab": 300, b"abc": 280, b"aa": 290, b"abcabc": 270}
     expected = tiktoken.Encoding("test", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-    draw = random.Random(9)
-    for _ in range(2000):
-        piece = "".join(draw.choices("abc", k=draw.randint(1, 40))).encode()
-        assert byte_bpe.merged(piece, ranks) == expected.encode_ordinary(piece.decode())
+    draw, merges = random.Random(9), byte_bpe.Merges(ranks)
+    assert merges.goes_back
+    pieces = ["".join(draw.choices("abc", k=draw.randint(1, 40))) for _ in range(3000)]
+    assert merges.ids([p.encode() for p in pieces]) == [expected.encode_ordinary(p) for p in pieces]
 
 
 def test_memory_forgets_when_full(vocabulary, reference, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "REMEMBERED", 2)
-    known = byte_bpe._Memory(vocabulary.ranks())
-    for word in ("zyxw", "qqqzz", "zyxw", "xkcdq", "x" * 50):
-        assert known[word] == reference.encode_ordinary(word)
-        assert len(known) <= 2
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
+    known = byte_bpe.Memory(vocabulary.ranks())
+    for words in (["zyxw", "qqqzz"], ["zyxw", "xkcdq", "x" * 50], ["zyxw"]):
+        assert [*known.ids(words)] == [i for word in words for i in reference.encode_ordinary(word)]
+        known.forget_long()
+        assert len(known.known) <= 3 and "x" * 50 not in known.known
+
+
+def test_long_texts_are_split_in_portions(vocabulary, reference, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PORTION", 7)
+    batch = byte_bpe.pa.RecordBatch.from_pylist([{"doc_id": i, "text": t} for i, t in enumerate(TEXTS)])
+    found = [ids for out in byte_bpe.encoded_batches(iter([batch]), vocabulary) for ids in out.column("ids").to_pylist()]
+    assert found == [reference.encode_ordinary(t or "") for t in TEXTS]
