@@ -15,7 +15,6 @@ line, base64 and rank, and must hold all single bytes. Special tokens are ordina
 from __future__ import annotations
 
 import base64
-from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
 from pathlib import Path
@@ -30,7 +29,7 @@ from grantscope.llm import text_arrays as ta
 #: Contractions, letters, digits, other characters (each with a space before), and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers, and the longest of them.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 SHORT = 32
 #: Pieces that are looked up at once.
 PORTION = 1 << 20
@@ -104,8 +103,8 @@ class Merges:
         piece = np.searchsorted(marks, at)
         return earlier == earlier[np.searchsorted(piece, piece)]
 
-    def ids(self, pieces: list[bytes]) -> list[list[int]]:
-        """The ids of each piece."""
+    def ids(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece as 32-bit integers."""
         # Every piece has an end mark behind it, and there is one before the first.
         sizes = np.array([len(p) for p in pieces], np.int64)
         data = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)
@@ -141,8 +140,8 @@ class Merges:
             wanted[changed] = now
             queue.push(now[now >= 0], changed[now >= 0])
         left = np.flatnonzero(ids >= 0)
-        ends = np.searchsorted(left, marks).tolist()
-        flat = ids[left].tolist()
+        ends = (4 * np.searchsorted(left, marks)).tolist()
+        flat = ids[left].astype(np.int32).tobytes()
         return [flat[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
 
@@ -151,7 +150,7 @@ class Memory:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.merges = Merges(ranks)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.long: list[str] = []
 
     def learn(self, pieces: list[str]) -> None:
@@ -164,11 +163,11 @@ class Memory:
             self.known.update(zip(listed, self.merges.ids([p.encode() for p in listed]), strict=True))
             self.long += [p for p in listed if len(p) > SHORT]
 
-    def ids(self, pieces: list[str], new: bool = True) -> Iterator[int]:
-        """The ids of all pieces, one after another; ``new`` if some may not be known yet."""
+    def ids(self, pieces: list[str], new: bool = True) -> bytes:
+        """The ids of all pieces, one after another, as 32-bit integers; ``new`` if some may not be known yet."""
         if new:
             self.learn(pieces)
-        return chain.from_iterable(map(self.known.__getitem__, pieces))
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def forget_long(self) -> None:
         for piece in self.long:
@@ -206,15 +205,15 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -
             split_up = [split.findall(t) if len(t) <= PORTION else [] for t in texts]
             known.learn([*chain.from_iterable(split_up)])
             all_short = all(len(t) <= PORTION for t in texts)
-            ids, ends = array("i"), [0]
+            ids, ends = bytearray(), [0]
             for text, parts in zip(texts, split_up, strict=True):
-                ids.extend(known.ids(parts, new=not all_short))
+                ids += known.ids(parts, new=not all_short)
                 rest = (m[0] for m in split.finditer(text)) if len(text) > PORTION else iter(())
                 while portion := [*islice(rest, PORTION)]:
-                    ids.extend(known.ids(portion))
-                ends.append(len(ids))
+                    ids += known.ids(portion)
+                ends.append(len(ids) // 4)
             known.forget_long()
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.intc)))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, len(piece)), lists], ["doc_id", "ids"])
 
 

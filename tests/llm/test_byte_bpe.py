@@ -15,6 +15,10 @@ TEXTS = [
 ]
 
 
+def numbers(ids):
+    return list(memoryview(ids).cast("i"))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return byte_bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -44,14 +48,14 @@ def test_pieces_merge_in_order_of_rank():
     draw, merges = random.Random(9), byte_bpe.Merges(ranks)
     assert merges.goes_back
     pieces = ["".join(draw.choices("abc", k=draw.randint(1, 40))) for _ in range(3000)]
-    assert merges.ids([p.encode() for p in pieces]) == [expected.encode_ordinary(p) for p in pieces]
+    assert [*map(numbers, merges.ids([p.encode() for p in pieces]))] == [expected.encode_ordinary(p) for p in pieces]
 
 
 def test_memory_forgets_when_full(vocabulary, reference, monkeypatch):
     monkeypatch.setattr(byte_bpe, "REMEMBERED", 3)
     known = byte_bpe.Memory(vocabulary.ranks())
     for words in (["zyxw", "qqqzz"], ["zyxw", "xkcdq", "x" * 50], ["zyxw"]):
-        assert [*known.ids(words)] == [i for word in words for i in reference.encode_ordinary(word)]
+        assert numbers(known.ids(words)) == [i for word in words for i in reference.encode_ordinary(word)]
         known.forget_long()
         assert len(known.known) <= 3 and "x" * 50 not in known.known
 
