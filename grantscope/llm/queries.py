@@ -1,6 +1,6 @@
 """One function per result over a corpus folder: (spark, root) -> DataFrame.
 
-``root`` holds documents.parquet, labels.parquet, benchmark.parquet and pages.parquet.
+``root`` holds documents.parquet, labels.parquet, benchmark.parquet, pages.parquet and embeddings.parquet.
 Every query covers its whole table.
 """
 
