@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,17 +94,25 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each run of a text."""
+    """The bytes of each run of a text; null from the third equal run of a task on.
+
+    Two equal runs already show that all their strings repeat, so a common passage costs each
+    task two runs, not one per text.
+    """
+    seen: dict[int, int] = {}
     for batch in batches:
         rows, content = [], []
         texts, runs = batch.column("text"), batch.column("runs").to_pylist()
         for text, name, own in zip(texts, batch.column("name").to_pylist(), runs, strict=True):
             data = text.as_py().encode()
             for run in own:
-                rows.append((run["key"], name, run["start"]))
-                content.append(data[run["start"] : run["start"] + run["count"] + LENGTH - 1])
-        columns = [pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 3).T]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], ["key", "name", "start", "content"])
+                end = run["start"] + run["count"] + LENGTH - 1
+                part = data[run["start"] : end]
+                times = seen[hash(part)] = seen.get(hash(part), 0) + 1
+                rows.append((run["key"], name, run["start"], end))
+                content.append(part if times < 3 else None)
+        columns = [pa.array(c) for c in np.array(rows, np.int64).reshape(-1, 4).T]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(content, pa.binary())], ["key", "name", "start", "end", "content"])
 
 
 def repeated_starts(contents: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
@@ -125,8 +134,12 @@ def repeated_starts(contents: list[bytes], length: int = LENGTH) -> list[np.ndar
 def _shard(rows: pa.Table) -> pa.Table:
     """Covered ranges of the texts. A run holds exactly the strings that start in it, each place once.
 
-    Equal runs are sorted once: every string that starts in them repeats.
+    Equal runs are sorted once: every string that starts in them repeats. So do those of runs without content.
     """
+    known = rows.filter(pc.field("content").is_null()).select(["name", "start", "end"])
+    rows = rows.filter(pc.field("content").is_valid())
+    if not len(rows):
+        return known
     name, start = rows.column("name").to_numpy(), rows.column("start").to_numpy()
     contents = rows.column("content").combine_chunks().dictionary_encode()
     run = contents.indices.to_numpy()
@@ -141,7 +154,7 @@ def _shard(rows: pa.Table) -> pa.Table:
             parts = np.split(at, np.flatnonzero(np.diff(at) > LENGTH) + 1)
             out += [(name[i], p[0], p[-1] + LENGTH) for p in parts]
     columns = np.array(out, np.int64).reshape(-1, 3).T
-    return pa.table(dict(zip(("name", "start", "end"), columns, strict=True)))
+    return pa.concat_tables([known, pa.table(dict(zip(("name", "start", "end"), columns, strict=True)))])
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +191,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = by_text.join(copies.select("name", "doc_id"), "name").alias("wanted")
     same = (F.col("wanted.name") == F.col("own.name")) & F.col("wanted.doc_id").eqNullSafe(F.col("own.doc_id"))
     contents = texts.alias("own").join(wanted, same).select("own.name", "text", "runs").mapInArrow(
-        _contents, "key bigint, name bigint, start bigint, content binary"
+        _contents, "key bigint, name bigint, start bigint, end bigint, content binary"
     )
-    shard = F.pmod(F.xxhash64("key"), F.lit(max(1, -(-size // SHARD_BYTES))))
+    spread = F.when(F.col("content").isNull(), F.xxhash64("name")).otherwise(F.xxhash64("key"))
+    shard = F.pmod(spread, F.lit(max(1, -(-size // SHARD_BYTES))))
     covered = contents.groupBy(shard.alias("shard")).applyInArrow(
         _shard, "name bigint, start bigint, end bigint"
     )

@@ -35,39 +35,44 @@ def _spread(values: np.ndarray, symbols: np.ndarray, heads: np.ndarray, out: np.
     heads[symbols[begin]] += step * sizes
 
 
+def _with_runs(batch: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each position of ``batch`` and those before it in its run of one symbol, the nearest of all runs first."""
+    steps = batch - first[batch] + 1
+    if len(steps) == steps.sum():
+        return batch
+    step = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
+    return (np.repeat(batch, steps) - step)[np.argsort(step, kind="stable")]
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, leftmost: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All suffixes in order, given the leftmost smaller ones in order."""
+    """All suffixes in order, given the leftmost smaller ones in order.
+
+    A run of one symbol fills its bucket at once, so a bucket takes one step however long its runs.
+    """
     begins = np.append(0, ends[:-1])
     seeds = np.append(0, np.cumsum(np.bincount(text[leftmost], minlength=len(ends))))
+    first = np.maximum.accumulate(np.where(np.append(True, text[1:] != text[:-1]), np.arange(len(text)), 0))
     out = np.full(len(text), -1, np.int64)
-    heads = begins.copy()
-    for c in range(len(ends)):
-        at = begins[c]
-        while at < heads[c]:
-            batch, at = out[at : heads[c]], heads[c]
-            before = batch[batch > 0] - 1
-            before = before[~smaller[before]]
-            if len(before):
-                _spread(before, text[before], heads, out, 1)
-        if seeds[c] < seeds[c + 1]:
-            before = leftmost[seeds[c] : seeds[c + 1]]
-            before = before[before > 0] - 1
-            if len(before):
-                _spread(before, text[before], heads, out, 1)
-    larger, tails = heads, ends - 1
-    for c in range(len(ends) - 1, -1, -1):
-        at = ends[c] - 1
-        while at > tails[c]:
-            batch, at = out[tails[c] + 1 : at + 1][::-1], tails[c]
-            before = batch[batch > 0] - 1
-            before = before[smaller[before]]
-            if len(before):
-                _spread(before, text[before], tails, out, -1)
-        batch = out[begins[c] : larger[c]][::-1]
+
+    def spread_before(batch: np.ndarray, symbol: int, kind: bool, heads: np.ndarray, step: int) -> None:
         before = batch[batch > 0] - 1
-        before = before[smaller[before]]
+        before = before[(smaller[before] == kind) & (text[before] != symbol)]
         if len(before):
-            _spread(before, text[before], tails, out, -1)
+            _spread(before, text[before], heads, out, step)
+
+    larger = begins.copy()
+    for c in range(len(ends)):
+        batch = _with_runs(out[begins[c] : larger[c]], first)
+        larger[c] = begins[c] + len(batch)
+        out[begins[c] : larger[c]] = batch
+        spread_before(batch, c, False, larger, 1)
+        spread_before(leftmost[seeds[c] : seeds[c + 1]], c, False, larger, 1)
+    tails = ends - 1
+    for c in range(len(ends) - 1, -1, -1):
+        batch = _with_runs(out[tails[c] + 1 : ends[c]][::-1], first)
+        out[ends[c] - len(batch) : ends[c]] = batch[::-1]
+        spread_before(batch, c, True, tails, -1)
+        spread_before(out[begins[c] : larger[c]][::-1], c, True, tails, -1)
     out[0] = len(text) - 1
     return out
 

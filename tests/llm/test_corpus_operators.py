@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import tracemalloc
 from collections import Counter
 
@@ -67,11 +68,30 @@ def test_repeats_match_brute_force(frame):
     assert repeats.remove_repeats(frame([])).count() == 0
 
 
+def test_one_passage_in_many_texts(frame):
+    passage = "".join(random.Random(8).choices("abcdef", k=700))
+    rows = [(i, f"{i:03d}" * 30 + passage + f"{i:03d}" * (i % 40)) for i in range(120)]
+    found = repeats.remove_repeats(frame(rows)).collect()
+    assert len(found) == 120 and all(r.n_removed >= 700 and r.n_spans == 1 and r.n_removed < 720 for r in found)
+
+
+def test_long_runs_of_one_byte_are_sorted_at_once():
+    begun = time.monotonic()
+    for text in (b"a" * 1_000_000, b"ab" * 500_000, (b"=" * 70 + b"\n") * 14_000):
+        (starts,) = repeats.repeated_starts([text])
+        assert len(text) - 7_000 < len(starts) <= len(text) - 199
+    assert time.monotonic() - begun < 60
+
+
 def test_suffix_array_sorts():
     draw = np.random.default_rng(1)
     for n, symbols in ((1, 3), (200, 3), (300, 20), (64, 2)):
         text = np.append(np.tile(draw.integers(1, symbols, n), 3), 0)
         assert suffix_array(text, symbols).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+    for _ in range(300):  # runs of one symbol, of all lengths
+        n = draw.integers(1, 40)
+        text = np.append(np.repeat(draw.integers(1, 4, n), draw.integers(1, 6, n)), 0)
+        assert suffix_array(text, 4).tolist() == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
 def test_reordered_benchmark_passages_are_found(frame):
