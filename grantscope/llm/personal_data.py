@@ -1,14 +1,17 @@
 """Personal data in texts: fixed rules, and identifiers learned from the words around them.
 
 Fixed rules find e-mail and network addresses, card and phone numbers. These are the seeds.
-The words before and after a seed are patterns; every other word that looks like an
-identifier (an ``@`` or four digits) is an instance that may share them; neighbouring groups
-of digits are one instance. Spark scores the
-graph of patterns and instances in turns: a pattern is as reliable as the instances it
-surrounds, an instance as likely as its reliable patterns make it. Instances that end up
-above ``CONFIDENT`` are added wherever they occur.
-
-Null and empty texts have no findings.
+The words before and after a seed are patterns. Instances that may share them are
+
+- words that look like an identifier (an ``@`` or four digits; neighbouring groups of digits
+  are one instance), with all patterns around them;
+- any other word in the slot of a telling pattern, one that nearly always has a seed there.
+
+Spark scores the graph of patterns and instances in turns: a pattern is as reliable as the
+instances it surrounds, an instance as likely as its reliable patterns make it. Instances that
+end up above ``CONFIDENT`` are added where these patterns hold them.
+
+Null and empty texts have no findings. Equal texts are known by a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ ROUNDS = 3
 CONFIDENT = 0.8
 #: A pattern counts once so many different instances have it.
 SUPPORT = 3
+#: Size of the filter that tells tasks which patterns to look for; exact joins follow it.
+FILTER_BITS = 1 << 18
 
 _MAIL_RUN = re.compile(rb"[A-Za-z0-9._%+@-]+")
 _MAIL_DOMAIN = re.compile(rb"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -81,6 +86,11 @@ def fixed_findings(text: bytes, has_digits: bool = True) -> list[spans.Span]:
 
 def _clues(text: bytes, fixed: list[spans.Span]) -> list[dict]:
     """Seeds and possible identifiers with the words around them; offsets in code points."""
+    return _with_patterns(text, _instances(text, fixed))
+
+
+def _instances(text: bytes, fixed: list[spans.Span]) -> list[tuple[int, int, bool]]:
+    """Start, end and whether it is a seed, of the seeds and of what looks like an identifier."""
     found = [(s, e, True) for _, s, e, *_ in fixed]
     covered = sorted((s, e) for _, s, e, *_ in fixed)
     k = 0
@@ -97,7 +107,11 @@ def _clues(text: bytes, fixed: list[spans.Span]) -> list[dict]:
             start = words.pop()[0]
         words.append((start, end))
         goes_on = end + 1 if group and text[end - 1] in b")0123456789" else -1
-    found += [(s, e, False) for s, e in words if text.find(b"@", s, e) >= 0 or len(_NOT_DIGIT.sub(b"", text[s:e])) >= 4]
+    return found + [(s, e, False) for s, e in words if text.find(b"@", s, e) >= 0 or len(_NOT_DIGIT.sub(b"", text[s:e])) >= 4]
+
+
+def _with_patterns(text: bytes, found: list[tuple[int, int, bool]]) -> list[dict]:
+    """Clues of the spans (start, end, seed), given in bytes."""
     out = []
     for (start, end, seed), (_, a, b, *_) in zip(
         found, spans.in_code_points(text, [("", s, e, seed, 0.0) for s, e, seed in found]), strict=True
@@ -126,13 +140,114 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     is_digit[list(b"0123456789")] = True
     for batch in batches:
         for piece in ta.slices(batch.column("text")):
-            digits = np.concatenate([[0], np.cumsum(is_digit[piece.data])])[piece.offsets]
+            digits = np.diff(np.concatenate([[0], np.cumsum(is_digit[piece.data])])[piece.offsets])
             texts = [piece.text(i) for i in range(len(piece))]
-            fixed = [fixed_findings(t, n > 0) for t, n in zip(texts, np.diff(digits), strict=True)]
-            clues = [_clues(t, f) if f or n >= 4 or b"@" in t else [] for t, f, n in zip(texts, fixed, np.diff(digits), strict=True)]
-            one = pa.RecordBatch.from_arrays([batch.column("doc_id").slice(piece.first, len(piece)), pa.array(texts, pa.binary())], ["doc_id", "text"])
-            found = next(spans.scan(iter([one.set_column(1, "text", one.column(1).cast(pa.string()))]), lambda _: fixed))
-            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(clues, _CLUE_TYPE)], ["doc_id", "findings", "clues"])
+            fixed = [fixed_findings(t, n > 0) for t, n in zip(texts, digits, strict=True)]
+            clues = [_clues(t, f) if f or n >= 4 or b"@" in t else [] for t, f, n in zip(texts, fixed, digits, strict=True)]
+            own = batch.slice(piece.first, len(piece))
+            found = next(spans.scan(iter([own.select(["doc_id", "text"])]), lambda _, fixed=fixed: fixed))
+            yield pa.RecordBatch.from_arrays(
+                [*found.columns, pa.array(clues, _CLUE_TYPE), own.column("print")], ["doc_id", "findings", "clues", "print"]
+            )
+
+
+def _joined(*words: np.ndarray) -> np.ndarray:
+    """Hash of a pattern from those of its words, the mark of its side first."""
+    out = np.zeros(1, np.uint64)
+    for word in words:
+        out = ta.mix(out + word)
+    return out
+
+
+def _word_hashes(piece: ta.Slice) -> tuple[ta.Words, np.ndarray]:
+    words = ta.words(piece)
+    return words, ta.hash_ranges(piece, words.start, words.end, lower=True)
+
+
+_BEFORE, _AFTER = (_word_hashes(next(ta.slices(pa.array([mark]))))[1] for mark in "<>")
+
+
+def _pattern_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``hash`` to rows that begin with a pattern."""
+    for batch in batches:
+        hashes = [np.empty(0, np.uint64)]
+        for piece in ta.slices(batch.column("pattern")):
+            words, codes = _word_hashes(piece)
+            first = np.cumsum(words.counts) - words.counts
+            two = _joined(codes[first], codes[first + 1])
+            long = words.counts > 2
+            two[long] = _joined(codes[first[long]], codes[first[long] + 1], codes[first[long] + 2])
+            hashes.append(two)
+        yield batch.append_column("hash", pa.array(np.concatenate(hashes).astype(np.int64)))
+
+
+def _slots(piece: ta.Slice, wanted: np.ndarray) -> tuple[ta.Words, np.ndarray, np.ndarray]:
+    """The slice's words, and (word, pattern hash) of each place where a word stands in the slot of a wanted pattern."""
+    words, codes = _word_hashes(piece)
+    text = words.text
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for near, hashes in (
+        (1, _joined(_BEFORE, codes[:-1])), (2, _joined(_BEFORE, codes[:-2], codes[1:-1])), (-1, _joined(_AFTER, codes[1:])),
+    ):
+        gap = abs(near)
+        at = np.flatnonzero((text[gap:] == text[:-gap]) & wanted[(hashes % np.uint64(FILTER_BITS)).astype(np.int64)]) if len(text) > gap else []
+        if len(at):
+            found.append((at + max(near, 0), hashes[at]))
+    return words, *(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _filter_of(patterns: DataFrame) -> np.ndarray:
+    """Which remainders the hashes of the patterns have: FILTER_BITS values, however many patterns there are."""
+    bits = np.zeros(FILTER_BITS, bool)
+    # The hash counts as unsigned; the number of bits is a power of two, so pmod agrees with it.
+    bits[[r[0] for r in patterns.select(F.pmod("hash", F.lit(FILTER_BITS))).distinct().collect()]] = True
+    return bits
+
+
+def _slot_clues(texts: DataFrame, clues: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Words without the look of an identifier in the slots of telling patterns, and these patterns.
+
+    A pattern is telling if ``SUPPORT`` different seeds have it and ``CONFIDENT`` of all words in its slot are seeds.
+    """
+    seeds = (
+        clues.filter("seed").select(F.explode("patterns").alias("pattern"), "value")
+        .groupBy("pattern").agg(F.count("*").alias("known"), F.count_distinct("value").alias("n"))
+        .filter(F.col("n") >= SUPPORT).select("pattern", "known")
+        .mapInArrow(_pattern_hashes, "pattern string, known bigint, hash bigint").checkpoint()
+    )
+    context = texts.sparkSession.sparkContext
+    wanted = context.broadcast(_filter_of(seeds))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in ta.slices(batch.column("text")):
+                hashes, n = np.unique(_slots(piece, wanted.value)[2], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], ["hash", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    telling = seeds.join(counts, "hash").filter(F.col("known") >= CONFIDENT * F.col("n")).select("pattern", "hash").checkpoint()
+    chosen = context.broadcast(_filter_of(telling))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in ta.slices(batch.column("text")):
+                words, at, _ = _slots(piece, chosen.value)
+                at = np.unique(at)
+                owner = words.text[at]
+                rows, prints = [], []
+                for i in np.unique(owner):
+                    text, begin = piece.text(i), piece.offsets[i]
+                    own = at[owner == i]
+                    places = zip((words.start[own] - begin).tolist(), (words.end[own] - begin).tolist(), strict=True)
+                    taken = np.zeros(len(text), bool)
+                    for start, end, _ in _instances(text, fixed_findings(text)):
+                        taken[start:end] = True
+                    rows.append(_with_patterns(text, [(s, e, False) for s, e in places if not taken[s:e].any()]))
+                    prints.append(batch.column("print")[piece.first + int(i)].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(prints, pa.int64()), pa.array(rows, _CLUE_TYPE)], ["print", "clues"])
+
+    found = texts.select("print", "text").mapInArrow(find, f"print bigint, clues array<{_CLUE}>")
+    return found.select("print", F.explode("clues").alias("clue")).select("print", "clue.*").checkpoint(), telling.select("pattern")
 
 
 def learned_values(clues: DataFrame) -> DataFrame:
@@ -162,14 +277,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Kinds are those of the fixed rules, then ``learned`` for what the patterns add.
     """
     checkpoint_root(docs.sparkSession)
-    schema = f"{spans.SCHEMA}, clues array<{_CLUE}>"
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_scan, schema)
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    clues = rows.select("row", F.explode("clues").alias("clue")).select("row", "clue.*")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.xxhash64(text).alias("print"))
+    rows = texts.mapInArrow(_scan, f"{spans.SCHEMA}, clues array<{_CLUE}>, print bigint").checkpoint()
+    clues = rows.select("print", F.explode("clues").alias("clue")).select("print", "clue.*")
+    others, telling = _slot_clues(texts, clues)
+    held = (
+        others.withColumn("pattern", F.explode("patterns")).join(telling, "pattern")
+        .groupBy("print", "value", "start", "end", "seed").agg(F.collect_set("pattern").alias("patterns"))
+    )
+    clues = clues.unionByName(held)
     finding = F.struct(F.lit("learned").alias("kind"), "start", "end", F.lit(False).alias("fixed"), "score")
     added = (
         clues.filter("not seed").join(learned_values(clues), "value")
-        .groupBy("row").agg(F.array_sort(F.collect_list(finding)).alias("added"))
+        .groupBy("print").agg(F.array_sort(F.collect_set(finding)).alias("added"))
     )
     empty = F.expr("filter(findings, x -> false)")
-    return rows.join(added, "row", "left").select("doc_id", F.concat("findings", F.coalesce("added", empty)).alias("findings"))
+    return rows.join(added, "print", "left").select("doc_id", F.concat("findings", F.coalesce("added", empty)).alias("findings"))
