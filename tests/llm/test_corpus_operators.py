@@ -173,3 +173,28 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     assert set(docs.columns) < set(result.columns)
     ids = [r.doc_id for r in result.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and 0.3 * docs.count() < len(ids) < docs.count()
+
+
+def _keys_by_set(sets):
+    tokens = np.concatenate([np.sort(s) for s in sets]).astype(np.uint64)
+    owner, key = similarity.block_keys(tokens, np.array([len(s) for s in sets]), np.zeros(similarity.CELLS, bool))
+    return [set(key[owner == i].tolist()) for i in range(len(sets))]
+
+
+def test_similar_sets_share_a_key_and_unrelated_ones_seldom_do():
+    draw = np.random.default_rng(1)
+    for n in [4, 5, 9, 20, 51, 52, 64, 65, 80, 103, 128, 129, 300, 1000]:
+        for _ in range(20):
+            tokens = draw.permutation(np.unique(draw.integers(0, 1 << 48, 2 * n)))
+            union, shared = n, -(-n * similarity.SIMILAR // 100)
+            cut = draw.integers(shared, union + 1)
+            one, other = tokens[:cut], np.concatenate([tokens[:shared], tokens[cut:union]])
+            keys = _keys_by_set([one, other])
+            assert len(other) < 2 or keys[0] & keys[1], (n, cut)
+    # A tenth of the tokens in common, as with a few stock phrases, must not bring texts together.
+    common = draw.integers(0, 1 << 48, 10)
+    related = 0
+    for _ in range(100):
+        keys = _keys_by_set([np.unique(np.concatenate([common, draw.integers(0, 1 << 48, 90)])) for _ in range(2)])
+        related += bool(keys[0] & keys[1])
+    assert related < 20
