@@ -57,6 +57,15 @@ def activity_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(f"{source_dir}/{ACTIVITY_GLOB}")
 
 
+def not_stored(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """The events without an equal id and date in ``seen``.
+
+    The date is compared, not joined on: events spread by id, as after removing copies, stay where they are.
+    """
+    same_day = F.datediff(events["event_date"], seen["event_date"]) == 0
+    return events.join(seen, (events["event_id"] == seen["event_id"]) & same_day, "left_anti")
+
+
 class EventLedger:
     """The exactly-once table of raw events, partitioned by event date and batch id."""
 
@@ -96,9 +105,12 @@ class EventLedger:
             dates = [r.event_date for r in events.select("event_date").distinct().collect()]
             if not dates:
                 return dates
-            seen = self.days(spark, dates).filter(F.col("batch_id") != F.lit(batch_id)).select("event_date", "event_id")
+            new = events
+            if self.table(spark) is not None:
+                seen = self.days(spark, dates).filter(F.col("batch_id") != F.lit(batch_id)).select("event_date", "event_id")
+                new = not_stored(events, seen)
             (
-                events.join(seen, ["event_date", "event_id"], "left_anti").hint("rebalance", "event_date")
+                new.hint("rebalance", "event_date")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("event_date", "batch_id")

@@ -186,3 +186,20 @@ def test_a_late_use_takes_an_alert_back(spark, data_dir):
         rows = jobs.idle_access_alerts_stream(spark, folder, out, grants, 25).collect()
         seen.append([((r.last_use_time.day, r.last_use_time.month), r.resumed_time is None) for r in rows])
     assert seen == [[((2, 1), False)], [((21, 1), False)]]
+
+
+def test_events_spread_by_id_are_not_shuffled_again(spark):
+    from grantscope.streaming.event_log import not_stored
+
+    known = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(known)
+    spark.conf.set(known, "-1")
+    try:
+        rows = spark.range(6).selectExpr("cast(id as string) event_id", "date_add(date'2024-01-01', cast(id % 2 as int)) event_date")
+        seen = rows.filter("event_id < 3").selectExpr("event_id", "if(event_id = 2, date'2023-01-01', event_date) event_date")
+        new = not_stored(rows.dropDuplicates(["event_id"]), seen)
+        assert sorted(r.event_id for r in new.collect()) == ["2", "3", "4", "5"]
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set(known, before)
