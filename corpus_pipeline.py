@@ -39,7 +39,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     def rows(listed: DataFrame, how: str) -> DataFrame:
         return docs.join(listed, (key == listed["key"]) & (docs["doc_id"] == listed["id"]), how)
 
-    return rows(copies.unionByName(repeated), "left_anti").unionByName(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    kept = rows(copies.unionByName(repeated), "left_anti")
+    if repeated.isEmpty():  # as when ids are unique: no need to shuffle the texts again
+        return kept
+    return kept.unionByName(rows(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
