@@ -6,7 +6,9 @@ from fnmatch import fnmatchcase
 
 import pytest
 
+from grantscope.operators import escalation
 from grantscope.operators.escalation import Assumptions, admin_escalation_paths, choke_points, outside_attack_paths
+from grantscope.operators.graphs import cut_lineage
 from grantscope.operators.policies import external_access_findings
 from grantscope.plans import policies
 
@@ -169,3 +171,31 @@ def test_choke_points_of_random_trust(spark):
     members = spark.createDataFrame([("1" * 12,), ("2" * 12,)], "account_id string")
     findings = external_access_findings(statements, members, "ORGANIZATION")
     check_outsiders(outside_attack_paths(findings, known, assumptions).collect(), findings.collect(), callers, admins)
+
+
+def test_outsiders_with_one_grant_share_what_it_leads_to(spark, monkeypatch):
+    """Made-up organisation: every partner's role may assume all roles that trust anyone. Kept rows must not be their product."""
+    partners = [f"{900000000000 + k}" for k in range(15)]
+    doors, shared = [arn(f"role/door{k}") for k in range(15)], [arn(f"role/open{k}") for k in range(15)]
+    rows = [statement(door, "trust", trusts=[partner]) for door, partner in zip(doors, partners)]
+    rows += [statement(door, "identity", ["sts:AssumeRole"], ["*"]) for door in doors]
+    rows += [statement(role, "trust", trusts=["*"]) for role in shared]
+    rows += [statement(shared[3], "identity", ["*"], ["*"])]
+    schema = ("account_id string, attached_to string, attached_type string, policy_kind string, policy_name string, "
+              "is_default_version boolean, statement_pos bigint, effect string, actions array<string>, "
+              "resources array<string>, principal_aws array<string>, has_condition boolean")
+    statements = spark.createDataFrame(rows, schema)
+    admins = spark.createDataFrame([(shared[3], "Role")], "entity_arn string, attached_type string")
+    findings = external_access_findings(statements, spark.createDataFrame([("1" * 12,)], "account_id string"), "ORGANIZATION")
+    assumptions = Assumptions(statements)
+    kept = []
+
+    def counted(df):
+        out = cut_lineage(df)
+        kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(escalation, "cut_lineage", counted)
+    found = outside_attack_paths(findings, admins, assumptions).collect()
+    check_outsiders(found, findings.collect(), assumable(statements.collect()), {shared[3]: "Role"})
+    assert len(found) == 16 and max(kept) <= 32
