@@ -2,8 +2,8 @@
 
 Equal statements are compared once. One statement can cover another only if one of its
 action patterns begins like the other's most specific action, up to the first wildcard, so
-candidates come from a join on beginnings instead of all pairs. The few that are left are
-compared pattern by pattern.
+candidates come from a join on the service these beginnings name instead of all pairs. The few
+that are left are compared pattern by pattern.
 """
 
 from __future__ import annotations
@@ -28,6 +28,21 @@ def _beginning(pattern: Column) -> Column:
     return F.regexp_extract(pattern, r"^[^*?]*", 0)
 
 
+def _service(beginning: Column) -> Column:
+    """The service with its colon; of a beginning that ends before the colon, the first letter."""
+    return F.when(beginning.contains(":"), F.regexp_extract(beginning, "^[^:]*:", 0)).otherwise(F.left(beginning, F.lit(1)))
+
+
+def _by_service(kinds: DataFrame) -> DataFrame:
+    """Each statement under every service key that a statement covering it can have: three rows at most, as each holds all patterns."""
+    # The longest beginning has the fewest patterns that could cover it.
+    begins = F.array_max(F.transform("actions", lambda a: F.struct(F.length(_beginning(a)).alias("n"), _beginning(a).alias("text"))))["text"]
+    text = F.col("text")
+    return kinds.select(*PRINCIPAL, F.col("kind").alias("narrow"), "actions", "resources", begins.alias("text")).select(
+        "*", F.explode(F.array_distinct(F.array(F.lit(""), F.left(text, F.lit(1)), _service(text)))).alias("service")
+    )
+
+
 def _really_covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = [batch.column(c).to_pylist() for c in ("wide_actions", "actions", "wide_resources", "resources")]
@@ -53,16 +68,13 @@ def redundant_statements(statements: DataFrame) -> DataFrame:
         F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("has_condition", "actions", "resources"))
     ))
 
-    # The longest beginning has the fewest patterns that could cover it.
-    begins = F.array_max(F.transform("actions", lambda a: F.struct(F.length(_beginning(a)).alias("n"), _beginning(a).alias("text"))))["text"]
-    narrow = kinds.select(*PRINCIPAL, F.col("kind").alias("narrow"), "actions", "resources", begins.alias("text")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.length("text"))).alias("n")
-    ).withColumn("beginning", F.expr("left(text, n)")).drop("text", "n")
+    narrow, text = _by_service(kinds), F.col("text")
     wide = kinds.filter(~F.col("has_condition")).select(
         *PRINCIPAL, F.col("kind").alias("wide"), F.col("actions").alias("wide_actions"), F.col("resources").alias("wide_resources"),
-        F.explode(F.array_distinct(F.transform("actions", _beginning))).alias("beginning"),
-    )
-    candidates = wide.join(narrow, [*PRINCIPAL, "beginning"]).filter("wide != narrow")
+        F.array_distinct(F.transform("actions", _beginning)).alias("beginnings"),
+    ).withColumn("service", F.explode(F.array_distinct(F.transform("beginnings", _service))))
+    alike = F.exists("beginnings", lambda beginning: F.startswith(text, beginning))
+    candidates = wide.join(narrow, [*PRINCIPAL, "service"]).filter("wide != narrow").filter(alike)
     covered = cut_lineage(candidates.mapInArrow(_really_covered, "account_id string, attached_to string, wide string, narrow string").distinct())
 
     # Kinds that cover each other are one group, known by its first statement.

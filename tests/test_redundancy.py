@@ -7,7 +7,7 @@ import re
 from collections import defaultdict
 
 from grantscope.operators.patterns import all_covered, covers
-from grantscope.operators.redundancy import redundant_statements
+from grantscope.operators.redundancy import _by_service, redundant_statements
 from grantscope.plans import policies
 
 FIELDS = ["account_id", "attached_to", "policy_name", "version_id", "statement_pos"]
@@ -76,3 +76,9 @@ def test_statements_that_cover_each_other(spark):
     expected = _expected(statements.collect())
     assert len(expected) > 20
     _check(redundant_statements(statements).collect(), expected)
+
+
+def test_long_action_names_do_not_multiply_statements(spark):
+    actions = "array('ec2:describeinstanceattribute', 'ec2:*')"
+    kinds = spark.range(1).selectExpr("'1' account_id", "'role' attached_to", "'k' kind", f"{actions} actions", "array('*') resources")
+    assert sorted(r.service for r in _by_service(kinds).collect()) == ["", "e", "ec2:"]
