@@ -2,13 +2,13 @@
 
 Each micro-batch of raw events goes through ``foreachBatch``:
 
-1. duplicates inside the batch are dropped (rows sharing an event id are copies);
-2. events already stored by an earlier batch are removed with an anti-join against the
+1. events already stored by an earlier batch are removed with an anti-join against the
    ledger, read only for the event dates present in the batch (partition pruning);
+2. duplicates inside the batch are dropped (rows sharing an event id are copies);
 3. the remaining events are written to the ledger partition ``(event_date, batch_id)``
    with dynamic partition overwrite.
 
-A batch that is replayed after a failure excludes its own earlier attempt in step 2 and
+A batch that is replayed after a failure excludes its own earlier attempt in step 1 and
 overwrites the same partitions in step 3, so no event is lost or stored twice however
 often a batch runs. Late events, however late, are stored: there is no watermark, because
 the audit is about old accesses. Progress lives in the stream's checkpoint folder.
@@ -66,6 +66,22 @@ def not_stored(events: DataFrame, seen: DataFrame) -> DataFrame:
     return events.join(seen, (events["event_id"] == seen["event_id"]) & same_day, "left_anti")
 
 
+def once_by_day(events: DataFrame, days: int) -> DataFrame:
+    """Each event once, with the events of a day in a few tasks, so that writing them by day makes few files.
+
+    Copies of an event have its date, so one shuffle serves both. ``days`` is the number of dates
+    in ``events``: the fewer there are, the more tasks share one.
+    """
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("event_id"), F.lit(-(-tasks // days)))
+    return (
+        events.withColumn("share", share)
+        .repartition("event_date", "share")
+        .dropDuplicates(["event_date", "share", "event_id"])
+        .drop("share")
+    )
+
+
 class EventLedger:
     """The exactly-once table of raw events, partitioned by event date and batch id."""
 
@@ -95,30 +111,21 @@ class EventLedger:
     def append_new(self, batch: DataFrame, batch_id: int) -> list:
         """Store the events of ``batch`` not stored before; returns the event dates it touched."""
         spark = batch.sparkSession
-        events = (
-            batch.dropDuplicates(["event_id"])
-            .withColumn("event_date", F.to_date("event_time"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .persist()
-        )
-        try:
-            dates = [r.event_date for r in events.select("event_date").distinct().collect()]
-            if not dates:
-                return dates
-            new = events
-            if self.table(spark) is not None:
-                seen = self.days(spark, dates).filter(F.col("batch_id") != F.lit(batch_id)).select("event_date", "event_id")
-                new = not_stored(events, seen)
-            (
-                new.hint("rebalance", "event_date")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("event_date", "batch_id")
-                .parquet(self.path)
-            )
+        events = batch.withColumn("event_date", F.to_date("event_time")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        dates = [r.event_date for r in events.select("event_date").distinct().collect()]
+        if not dates:
             return dates
-        finally:
-            events.unpersist()
+        if self.table(spark) is not None:
+            seen = self.days(spark, dates).filter(F.col("batch_id") != F.lit(batch_id)).select("event_date", "event_id")
+            events = not_stored(events, seen)
+        (
+            once_by_day(events, len(dates))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_date", "batch_id")
+            .parquet(self.path)
+        )
+        return dates
 
 
 class VersionedTable:

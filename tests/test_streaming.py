@@ -203,3 +203,13 @@ def test_events_spread_by_id_are_not_shuffled_again(spark):
         assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 2
     finally:
         spark.conf.set(known, before)
+
+
+def test_new_events_are_shuffled_once(spark):
+    from grantscope.streaming.event_log import once_by_day
+
+    rows = spark.range(60).selectExpr("cast(id % 30 as string) event_id", "date_add(date'2024-01-01', cast(id % 3 as int)) event_date")
+    new = once_by_day(rows, 3)
+    assert sorted(int(r.event_id) for r in new.collect()) == list(range(30))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
