@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,7 +291,14 @@ def idle_access_alerts_stream(spark: SparkSession, source_dir: str, output: str,
 
     def update(spark: SparkSession, batch_id: int, dates: list, new: DataFrame) -> None:
         days.write(V.use_days(normalize_events(new)), batch_id)
-        spells = V.idle_spells(days.latest(spark), grants, threshold_days).withColumn("stands", F.lit(True))
+        # Spells read the days several times; without this each time would combine the batches anew.
+        used = days.latest(spark).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tell(spark, batch_id, V.idle_spells(used, grants, threshold_days).withColumn("stands", F.lit(True)))
+        finally:
+            used.unpersist()
+
+    def tell(spark: SparkSession, batch_id: int, spells: DataFrame) -> None:
         told = alerts.latest(spark, before=batch_id)
         if told is not None:
             told = told.filter("stands").drop("batch_id")

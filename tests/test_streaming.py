@@ -213,3 +213,17 @@ def test_new_events_are_shuffled_once(spark):
     assert sorted(int(r.event_id) for r in new.collect()) == list(range(30))
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
+
+
+def test_days_of_use_are_combined_once_for_each_batch(spark, data_dir, monkeypatch):
+    kept, original = [], jobs.V.idle_spells
+
+    def idle_spells(days, *options):
+        kept.append(days.storageLevel.useMemory)
+        return original(days, *options)
+
+    monkeypatch.setattr(jobs.V, "idle_spells", idle_spells)
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    assert jobs.idle_access_alerts_stream(spark, root, out, PA.audited_grants(spark, root), 30).count() > 0
+    assert kept == [True]
